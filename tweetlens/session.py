@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for models, staged tables and stream checkpoints.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``. Only a
-    local-mode session without that setting gets a fresh temporary folder, which is
-    then also registered as the checkpoint folder so that ``checkpoint()`` works.
+    The folder is the one the cluster names in ``spark.checkpoint.dir`` (or the
+    checkpoint folder set on the SparkContext). Only a local-mode session without
+    either gets a fresh temporary folder, which is then also registered as the
+    checkpoint folder so that ``checkpoint()`` works.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
         configured = tempfile.mkdtemp(prefix="tweetlens-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def scoped_dir(spark: SparkSession, kind: str, key: str) -> str:
