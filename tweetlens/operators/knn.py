@@ -110,9 +110,10 @@ def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
     c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec")
     n_qb = _blocks(q.count(), query_block_rows)
     n_cb = _blocks(c.count(), corpus_block_rows)
-    q = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(n_qb))).withColumn(
+    # Both sides carry (qb, cb) as ints so that equal cells hash alike.
+    q = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
-    c = c.withColumn("cb", F.pmod(F.xxhash64("row_key"), F.lit(n_cb))).withColumn(
+    c = c.withColumn("cb", F.pmod(F.xxhash64("row_key"), F.lit(n_cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
     keys = ["dim", "qb", "cb"]
     return (

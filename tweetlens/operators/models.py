@@ -102,22 +102,20 @@ class ModelSet:
         return spark.createDataFrame(
             rows, "model string, path string, trained boolean, embedding_id string")
 
-    def score(self, df: DataFrame, input_col: str = "filtered") -> DataFrame:
-        """Add ``lr_score`` and ``rf_score`` (class-1 probabilities) to token-list rows."""
+    def score(self, df: DataFrame, input_col: str = "filtered", forest: bool = True) -> DataFrame:
+        """Add ``lr_score`` (and ``rf_score`` unless ``forest`` is false), the class-1
+        probabilities, to rows with a token list."""
         feats = embed(self.word2vec, df, input_col, "__features")
-        return _score_both(self.logreg.bestModel, self.forest.bestModel, feats)
-
-
-def _score_both(lr, rf, feats: DataFrame) -> DataFrame:
-    with_lr = lr.transform(feats, {lr.featuresCol: "__features", lr.probabilityCol: "__lp",
+        lr = self.logreg.bestModel
+        out = lr.transform(feats, {lr.featuresCol: "__features", lr.probabilityCol: "__lp",
                                    lr.rawPredictionCol: "__lr", lr.predictionCol: "__lpred"})
-    with_rf = rf.transform(with_lr, {rf.featuresCol: "__features", rf.probabilityCol: "__rp",
+        out = out.withColumn("lr_score", vector_to_array("__lp")[1]).drop("__lp", "__lr", "__lpred")
+        if forest:
+            rf = self.forest.bestModel
+            out = rf.transform(out, {rf.featuresCol: "__features", rf.probabilityCol: "__rp",
                                      rf.rawPredictionCol: "__rr", rf.predictionCol: "__rpred"})
-    return (
-        with_rf.withColumn("lr_score", vector_to_array("__lp")[1])
-        .withColumn("rf_score", vector_to_array("__rp")[1])
-        .drop("__features", "__lp", "__lr", "__lpred", "__rp", "__rr", "__rpred")
-    )
+            out = out.withColumn("rf_score", vector_to_array("__rp")[1]).drop("__rp", "__rr", "__rpred")
+        return out.drop("__features")
 
 
 # Rows per partition of the cached training features. Each tuning iteration is a
