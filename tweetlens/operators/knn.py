@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tweetlens.operators.sizing import broadcast_if_small
+
 QUERY_BLOCK_ROWS = 20_000
 CORPUS_BLOCK_ROWS = 50_000
 # Query rows scored against a corpus block at once inside a cell; bounds the
@@ -172,3 +174,93 @@ def vote(neighbors: DataFrame, queries: DataFrame, rule: str = "majority", k: in
             F.when(found > 0, F.when(wins, 1).otherwise(0)).alias("prediction"),
         )
     )
+
+
+# Approximate search: random-hyperplane locality-sensitive hashing.
+LSH_TABLES = 8
+LSH_BUCKET_ROWS = 512
+LSH_SEED = 7
+
+
+def _signature_function(seed: int, tables: int, bits: int, columns: list[str]):
+    """mapInPandas body: one output row per (input row, table) with its bucket.
+
+    The hyperplanes of a dimension come from a generator seeded by (seed, dim,
+    tables, bits), so every task draws the same planes.
+    """
+
+    def planes(dim: int) -> np.ndarray:
+        rng = np.random.default_rng([seed, dim, tables, bits])
+        return rng.standard_normal((tables * bits, dim))
+
+    def sign(batches):
+        weights = (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(0, dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            parts = []
+            for dim, grp in pdf.groupby("dim", sort=False):
+                vecs = np.stack(grp["vec"].to_numpy())
+                if bits:
+                    above = (vecs @ planes(int(dim)).T) > 0
+                    buckets = above.reshape(len(grp), tables, bits).astype(np.int64) @ weights
+                else:
+                    buckets = np.zeros((len(grp), tables), dtype=np.int64)
+                rep = grp.loc[grp.index.repeat(tables), columns].reset_index(drop=True)
+                rep["table"] = np.tile(np.arange(tables, dtype=np.int32), len(grp))
+                rep["bucket"] = buckets.reshape(-1)
+                parts.append(rep)
+            yield pd.concat(parts, ignore_index=True)
+
+    return sign
+
+
+def _with_buckets(df: DataFrame, seed: int, tables: int, bits: int) -> DataFrame:
+    columns = df.columns
+    schema = df.schema.simpleString()[len("struct<"):-1] + ", table int, bucket long"
+    return df.mapInPandas(_signature_function(seed, tables, bits, columns), schema)
+
+
+def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, tables: int = LSH_TABLES,
+                 bucket_rows: int = LSH_BUCKET_ROWS, seed: int = LSH_SEED,
+                 corpus_block_rows: int = CORPUS_BLOCK_ROWS) -> DataFrame:
+    """Each query's best ``k`` corpus rows among those sharing an LSH bucket with it.
+
+    Vectors are hashed by the signs of their projections on random hyperplanes, in
+    ``tables`` independent tables of ``bits`` planes each, ``bits`` chosen so that a
+    bucket holds about ``bucket_rows`` corpus rows. A query is scored only against
+    the corpus rows of its own bucket in each table, in cogroup cells; a bucket
+    larger than ``corpus_block_rows`` is split into salted blocks, each query being
+    sent to every block of its bucket, so no cell grows with the data. Candidates
+    from several tables are deduplicated and ranked as in :func:`top_k`.
+    """
+    if "row_key" not in corpus.columns:
+        corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
+    q = valid_vectors(queries.select("query_id", "vec"), "vec").select("query_id", "vec", "norm", "dim")
+    c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec").select(
+        "neighbor_id", "row_key", "label", "vec", "norm", "dim")
+    n_c = c.count()
+    bits = max(0, min(20, int(math.floor(math.log2(max(1, n_c) / bucket_rows))))) if n_c else 0
+    qs, cs = _with_buckets(q, seed, tables, bits), _with_buckets(c, seed, tables, bits)
+    keys = ["dim", "table", "bucket"]
+    sizes = cs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
+        *keys, F.greatest(F.lit(1), F.ceil(F.col("n") / corpus_block_rows)).cast("int").alias("salts"))
+    sizes = broadcast_if_small(sizes)
+    qs = qs.join(sizes, keys).withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    cs = cs.join(sizes, keys).withColumn(
+        "cb", F.pmod(F.xxhash64("row_key"), F.col("salts")).cast("int"))
+    cell_keys = [*keys, "cb"]
+    cands = (
+        qs.select(*cell_keys, "query_id", "vec", "norm").groupBy(*cell_keys)
+        .cogroup(cs.select(*cell_keys, "neighbor_id", "row_key", "label", "vec", "norm")
+                 .groupBy(*cell_keys))
+        .applyInPandas(_cell_function(k, "desc"), _PAIR_SCHEMA)
+    )
+    once = Window.partitionBy("query_id", "row_key").orderBy(F.lit(0))
+    unique = cands.withColumn("__n", F.row_number().over(once)).where(F.col("__n") == 1).drop("__n")
+    w = Window.partitionBy("query_id").orderBy(*rank_key("desc"))
+    return (
+        unique.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "neighbor_id", "similarity", "label", "row_key")
+    )
