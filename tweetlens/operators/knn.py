@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from tweetlens.operators.sizing import broadcast_if_small
 
 QUERY_BLOCK_ROWS = 20_000
-CORPUS_BLOCK_ROWS = 50_000
+CORPUS_BLOCK_ROWS = 25_000
 # Query rows scored against a corpus block at once inside a cell; bounds the
 # similarity matrix held in memory to CHUNK x corpus block rows.
 CHUNK = 256
-# Candidates within this distance of the k-th best similarity are kept, so the
+# Screening keeps every candidate within this distance of a query's k-th best
+# single-precision similarity (errors are below 1e-5 for unit vectors), so the
 # exact ranking on similarities rounded to 9 decimals happens in Spark.
-TIE_MARGIN = 2e-9
+SCREEN_MARGIN = 1e-4
+# Columns kept per query by the partial sort before near-ties are checked.
+SCREEN_EXTRA = 16
 
 _PAIR_SCHEMA = "query_id long, neighbor_id long, row_key long, similarity double, label int"
 
@@ -65,31 +68,70 @@ def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / rows_per_block))
 
 
+def _exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols) -> np.ndarray:
+    """Double-precision cosine of the selected (query, corpus) pairs, clipped to [-1, 1]."""
+    dots = np.einsum("ij,ij->i", qmat[rows], cmat[cols])
+    return np.clip(dots / (qnorm[rows] * cnorm[cols]), -1.0, 1.0)
+
+
+def _candidates(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) pairs whose key is within SCREEN_MARGIN of the row's k-th best.
+
+    ``argpartition`` keeps the best ``k + SCREEN_EXTRA`` columns of each row; a row
+    whose last kept key is still within the margin may have more near-ties, and is
+    then screened in full.
+    """
+    n_rows, n_cols = key.shape
+    keep = min(n_cols, k + SCREEN_EXTRA)
+    if keep >= n_cols:
+        kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
+        return np.nonzero(key >= (kth - SCREEN_MARGIN)[:, None])
+    idx = np.argpartition(-key, keep - 1, axis=1)[:, :keep]
+    vals = np.take_along_axis(key, idx, axis=1)
+    kth = -np.partition(-vals, k - 1, axis=1)[:, k - 1]
+    cut = kth - SCREEN_MARGIN
+    complete = vals.min(axis=1) < cut
+    r, j = np.nonzero((vals >= cut[:, None]) & complete[:, None])
+    rows, cols = [r], [idx[r, j]]
+    for i in np.nonzero(~complete)[0]:
+        c = np.nonzero(key[i] >= cut[i])[0]
+        rows.append(np.full(len(c), i))
+        cols.append(c)
+    return np.concatenate(rows), np.concatenate(cols)
+
+
 def _cell_function(k: int | None, order: str):
-    """The per-cell scorer. ``k=None`` keeps every pair."""
+    """The per-cell scorer. ``k=None`` keeps every pair.
+
+    For top-k, candidates are screened on unit vectors in single precision, which
+    halves the memory traffic of the large similarity block; only the candidates
+    (about k per query) get their exact double-precision similarity, on which Spark
+    ranks. The screening margin is far wider than single-precision error, so no
+    true neighbour is lost.
+    """
 
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame(columns=["query_id", "neighbor_id", "row_key", "similarity", "label"])
         cmat = np.stack(c["vec"].to_numpy())
         cnorm = c["norm"].to_numpy()
+        cunit = (cmat / cnorm[:, None]).astype(np.float32)
         out = []
         for start in range(0, len(q), CHUNK):
             qs = q.iloc[start:start + CHUNK]
             qmat = np.stack(qs["vec"].to_numpy())
-            sims = (qmat @ cmat.T) / np.outer(qs["norm"].to_numpy(), cnorm)
-            np.clip(sims, -1.0, 1.0, out=sims)
-            if k is None or k >= sims.shape[1]:
-                rows, cols = np.indices(sims.shape).reshape(2, -1)
+            qnorm = qs["norm"].to_numpy()
+            if k is None or k >= len(c):
+                rows, cols = np.indices((len(qs), len(c))).reshape(2, -1)
             else:
-                key = sims if order == "desc" else -np.abs(sims)
-                kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
-                rows, cols = np.nonzero(key >= (kth - TIE_MARGIN)[:, None])
+                approx = (qmat / qnorm[:, None]).astype(np.float32) @ cunit.T
+                key = approx if order == "desc" else -np.abs(approx)
+                rows, cols = _candidates(key, k)
             out.append(pd.DataFrame({
                 "query_id": qs["query_id"].to_numpy()[rows],
                 "neighbor_id": c["neighbor_id"].to_numpy()[cols],
                 "row_key": c["row_key"].to_numpy()[cols],
-                "similarity": sims[rows, cols],
+                "similarity": _exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols),
                 "label": c["label"].to_numpy()[cols],
             }))
         return pd.concat(out, ignore_index=True)

@@ -118,15 +118,17 @@ class ModelSet:
         return out.drop("__features")
 
 
-# Rows per partition of the cached training features. Each tuning iteration is a
-# Spark job over them; a few large partitions keep per-task overhead low on small
-# data while large data still gets one task per slice of this size.
-TRAIN_ROWS_PER_PARTITION = 200_000
+# Partitioning of the cached training features. Logistic regression runs one small
+# Spark job per iteration, so it wants few, large partitions (per-task overhead
+# dominates); tree growing does much more work per pass and wants every core busy.
+# Both still get one partition per LINEAR_ROWS_PER_PARTITION rows at any size.
+LINEAR_ROWS_PER_PARTITION = 200_000
+TREE_ROWS_PER_PARTITION = 12_500
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / TRAIN_ROWS_PER_PARTITION)))
+def _partitions(n: int, rows_per_partition: int, cap: int) -> int:
+    floor = max(1, math.ceil(n / LINEAR_ROWS_PER_PARTITION))
+    return max(floor, min(cap, math.ceil(n / rows_per_partition)))
 
 
 def _read_meta(spark: SparkSession, path: str) -> dict | None:
@@ -168,8 +170,13 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
         fresh = path_exists(spark, path) and meta is not None and meta.get("embedding_id") == w2v.uid
         if not fresh:
             if embedded is None:
-                embedded = _sized(embed(w2v, train).select("id", "label", "features")).persist()
-            model = trainer(embedded, grid=grid, parallelism=parallelism, seed=seed)
+                feats = embed(w2v, train).select("id", "label", "features")
+                n = feats.count()
+                cores = spark.sparkContext.defaultParallelism
+                embedded = feats.repartition(_partitions(n, TREE_ROWS_PER_PARTITION, cores)).persist()
+                linear_parts = _partitions(n, LINEAR_ROWS_PER_PARTITION, cores)
+            data = embedded if name == "forest" else embedded.coalesce(linear_parts)
+            model = trainer(data, grid=grid, parallelism=parallelism, seed=seed)
             model.write().overwrite().save(path)
             _write_meta(spark, meta_path, {"embedding_id": w2v.uid})
         trained[name] = not fresh

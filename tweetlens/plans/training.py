@@ -176,3 +176,17 @@ def score_unlabeled_batch_job(spark: SparkSession, data_dir: str,
     path = scoped_dir(spark, "tables", data_dir) + "/unlabeled_predictions"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def holdout_areas_by_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and PR areas of both tuned classifiers on the hold-out part, one row per model."""
+    scored = long_scores(score_holdout_job(spark, data_dir))
+    roc = M.area_under_roc(scored, group_cols=["model"])
+    pr = M.area_under_pr(scored, group_cols=["model"])
+    return roc.join(pr, "model").select("model", "auc", "auc_pr")
+
+
+def holdout_roc_points_by_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve points of both tuned classifiers on the hold-out part."""
+    scored = long_scores(score_holdout_job(spark, data_dir))
+    return M.roc_curve_points(scored, group_cols=["model"])
