@@ -27,13 +27,16 @@ from tweetlens.operators.sizing import broadcast_if_small
 
 QUERY_BLOCK_ROWS = 20_000
 CORPUS_BLOCK_ROWS = 25_000
+# Smallest corpus block worth its own cell when blocks are added for parallelism.
+MIN_BLOCK_ROWS = 256
 # Query rows scored against a corpus block at once inside a cell; bounds the
 # similarity matrix held in memory to CHUNK x corpus block rows.
 CHUNK = 256
-# Screening keeps every candidate within this distance of a query's k-th best
-# single-precision similarity (errors are below 1e-5 for unit vectors), so the
+# Screening keeps every candidate within a margin of a query's k-th best
+# single-precision similarity: a dot product of unit vectors of d dimensions is off
+# by at most about d units of 2^-24, and the margin is eight times that, so the
 # exact ranking on similarities rounded to 9 decimals happens in Spark.
-SCREEN_MARGIN = 1e-4
+SCREEN_ULPS = 8
 # Columns kept per query by the partial sort before near-ties are checked.
 SCREEN_EXTRA = 16
 
@@ -68,38 +71,6 @@ def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n / rows_per_block))
 
 
-def _exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols) -> np.ndarray:
-    """Double-precision cosine of the selected (query, corpus) pairs, clipped to [-1, 1]."""
-    dots = np.einsum("ij,ij->i", qmat[rows], cmat[cols])
-    return np.clip(dots / (qnorm[rows] * cnorm[cols]), -1.0, 1.0)
-
-
-def _candidates(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) pairs whose key is within SCREEN_MARGIN of the row's k-th best.
-
-    ``argpartition`` keeps the best ``k + SCREEN_EXTRA`` columns of each row; a row
-    whose last kept key is still within the margin may have more near-ties, and is
-    then screened in full.
-    """
-    n_rows, n_cols = key.shape
-    keep = min(n_cols, k + SCREEN_EXTRA)
-    if keep >= n_cols:
-        kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
-        return np.nonzero(key >= (kth - SCREEN_MARGIN)[:, None])
-    idx = np.argpartition(-key, keep - 1, axis=1)[:, :keep]
-    vals = np.take_along_axis(key, idx, axis=1)
-    kth = -np.partition(-vals, k - 1, axis=1)[:, k - 1]
-    cut = kth - SCREEN_MARGIN
-    complete = vals.min(axis=1) < cut
-    r, j = np.nonzero((vals >= cut[:, None]) & complete[:, None])
-    rows, cols = [r], [idx[r, j]]
-    for i in np.nonzero(~complete)[0]:
-        c = np.nonzero(key[i] >= cut[i])[0]
-        rows.append(np.full(len(c), i))
-        cols.append(c)
-    return np.concatenate(rows), np.concatenate(cols)
-
-
 def _cell_function(k: int | None, order: str):
     """The per-cell scorer. ``k=None`` keeps every pair.
 
@@ -107,9 +78,62 @@ def _cell_function(k: int | None, order: str):
     halves the memory traffic of the large similarity block; only the candidates
     (about k per query) get their exact double-precision similarity, on which Spark
     ranks. The screening margin is far wider than single-precision error, so no
-    true neighbour is lost.
+    true neighbour is lost. The helpers are nested so that the function ships to
+    Python workers whole.
     """
 
+    def exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols) -> np.ndarray:
+        """Double-precision cosine of the selected (query, corpus) pairs, clipped to [-1, 1]."""
+        dots = np.einsum("ij,ij->i", qmat[rows], cmat[cols])
+        return np.clip(dots / (qnorm[rows] * cnorm[cols]), -1.0, 1.0)
+
+    def candidates(key: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """(row, column) pairs whose key is within ``margin`` of the row's k-th best.
+
+        ``argpartition`` keeps the best ``k + SCREEN_EXTRA`` columns of each row; a row
+        whose last kept key is still within the margin may have more near-ties, and is
+        then screened in full.
+        """
+        n_rows, n_cols = key.shape
+        keep = min(n_cols, k + SCREEN_EXTRA)
+        if keep >= n_cols:
+            kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
+            return np.nonzero(key >= (kth - margin)[:, None])
+        idx = np.argpartition(-key, keep - 1, axis=1)[:, :keep]
+        vals = np.take_along_axis(key, idx, axis=1)
+        kth = -np.partition(-vals, k - 1, axis=1)[:, k - 1]
+        cut = kth - margin
+        complete = vals.min(axis=1) < cut
+        r, j = np.nonzero((vals >= cut[:, None]) & complete[:, None])
+        rows, cols = [r], [idx[r, j]]
+        for i in np.nonzero(~complete)[0]:
+            c = np.nonzero(key[i] >= cut[i])[0]
+            rows.append(np.full(len(c), i))
+            cols.append(c)
+        return np.concatenate(rows), np.concatenate(cols)
+
+    def best_k(rows, cols, sims, nids, keys):
+        """Exact pruning of scored candidates before they leave the cell.
+
+        A candidate more than 1e-9 below its query's k-th best value rounds lower and
+        can never rank within k; among candidates with identical values only the k
+        smallest ids can. Both cuts keep the final ranking in Spark exact while
+        duplicates in the corpus (many rows with one vector) do not flood the shuffle.
+        """
+        value = sims if order == "desc" else -np.abs(sims)
+        perm = np.lexsort((keys[cols], nids[cols], -value, rows))
+        rows, cols, value = rows[perm], cols[perm], value[perm]
+        starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+        counts = np.diff(np.r_[starts, len(rows)])
+        kth = np.full(len(starts), -np.inf)
+        full = counts >= k
+        kth[full] = value[starts[full] + k - 1]
+        first = np.r_[True, (np.diff(rows) != 0) | (np.diff(value) != 0)]
+        group_starts = np.nonzero(first)[0]
+        group_rank = np.arange(len(rows)) - np.repeat(group_starts, np.diff(np.r_[group_starts, len(rows)]))
+        keep = (value >= np.repeat(kth, counts) - 1e-9) & (group_rank < k)
+        return perm[keep]
+
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame(columns=["query_id", "neighbor_id", "row_key", "similarity", "label"])
@@ -126,12 +150,16 @@ def _cell_function(k: int | None, order: str):
             else:
                 approx = (qmat / qnorm[:, None]).astype(np.float32) @ cunit.T
                 key = approx if order == "desc" else -np.abs(approx)
-                rows, cols = _candidates(key, k)
+                rows, cols = candidates(key, SCREEN_ULPS * cmat.shape[1] * 2.0 ** -24)
+            sims = exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols)
+            if k is not None:
+                kept = best_k(rows, cols, sims, c["neighbor_id"].to_numpy(), c["row_key"].to_numpy())
+                rows, cols, sims = rows[kept], cols[kept], sims[kept]
             out.append(pd.DataFrame({
                 "query_id": qs["query_id"].to_numpy()[rows],
                 "neighbor_id": c["neighbor_id"].to_numpy()[cols],
                 "row_key": c["row_key"].to_numpy()[cols],
-                "similarity": _exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols),
+                "similarity": sims,
                 "label": c["label"].to_numpy()[cols],
             }))
         return pd.concat(out, ignore_index=True)
@@ -152,17 +180,26 @@ def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
         corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
     q = valid_vectors(queries.select("query_id", "vec"), "vec")
     c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec")
-    n_qb = _blocks(q.count(), query_block_rows)
-    n_cb = _blocks(c.count(), corpus_block_rows)
+    n_q, n_c = q.count(), c.count()
+    n_qb = _blocks(n_q, query_block_rows)
+    # Enough cells to keep every core busy even when the data fits in a few blocks
+    # (extra cells only copy query rows, which are small next to the scoring work).
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_cb = max(_blocks(n_c, corpus_block_rows),
+               min(math.ceil(cores / n_qb), max(1, n_c // MIN_BLOCK_ROWS)))
     # Both sides carry (qb, cb) as ints so that equal cells hash alike.
     q = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
     c = c.withColumn("cb", F.pmod(F.xxhash64("row_key"), F.lit(n_cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
     keys = ["dim", "qb", "cb"]
+    # An explicit partition count per side: adaptive execution would otherwise merge
+    # these small-but-expensive cells into a few tasks.
+    n_parts = n_qb * n_cb
+    qside = q.select(*keys, "query_id", "vec", "norm").repartition(n_parts, *keys)
+    cside = c.select(*keys, "neighbor_id", "row_key", "label", "vec", "norm").repartition(n_parts, *keys)
     return (
-        q.select(*keys, "query_id", "vec", "norm").groupBy(*keys)
-        .cogroup(c.select(*keys, "neighbor_id", "row_key", "label", "vec", "norm").groupBy(*keys))
+        qside.groupBy(*keys).cogroup(cside.groupBy(*keys))
         .applyInPandas(_cell_function(k, order), _PAIR_SCHEMA)
     )
 
@@ -292,10 +329,12 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, tables: int
     cs = cs.join(sizes, keys).withColumn(
         "cb", F.pmod(F.xxhash64("row_key"), F.col("salts")).cast("int"))
     cell_keys = [*keys, "cb"]
+    n_parts = max(queries.sparkSession.sparkContext.defaultParallelism, tables * (1 << bits))
     cands = (
-        qs.select(*cell_keys, "query_id", "vec", "norm").groupBy(*cell_keys)
+        qs.select(*cell_keys, "query_id", "vec", "norm").repartition(n_parts, *cell_keys)
+        .groupBy(*cell_keys)
         .cogroup(cs.select(*cell_keys, "neighbor_id", "row_key", "label", "vec", "norm")
-                 .groupBy(*cell_keys))
+                 .repartition(n_parts, *cell_keys).groupBy(*cell_keys))
         .applyInPandas(_cell_function(k, "desc"), _PAIR_SCHEMA)
     )
     once = Window.partitionBy("query_id", "row_key").orderBy(F.lit(0))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -161,27 +162,39 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
     w2v = Word2VecModel.load(w2v_path)
     ids = {"word2vec": w2v.uid}
 
-    embedded = None
-    loaded = {}
-    for name, trainer, grid in (("logreg", train_logreg, logreg_grid),
-                                ("forest", train_forest, forest_grid)):
+    classifiers = (("logreg", train_logreg, logreg_grid), ("forest", train_forest, forest_grid))
+    stale = []
+    for name, trainer, grid in classifiers:
         path, meta_path = f"{folder}/{name}", f"{folder}/{name}_embedding"
         meta = _read_meta(spark, meta_path)
         fresh = path_exists(spark, path) and meta is not None and meta.get("embedding_id") == w2v.uid
+        trained[name] = not fresh
         if not fresh:
-            if embedded is None:
-                feats = embed(w2v, train).select("id", "label", "features")
-                n = feats.count()
-                cores = spark.sparkContext.defaultParallelism
-                embedded = feats.repartition(_partitions(n, TREE_ROWS_PER_PARTITION, cores)).persist()
-                linear_parts = _partitions(n, LINEAR_ROWS_PER_PARTITION, cores)
-            data = embedded if name == "forest" else embedded.coalesce(linear_parts)
+            stale.append((name, trainer, grid, path, meta_path))
+
+    if stale:
+        feats = embed(w2v, train).select("id", "label", "features")
+        n = feats.count()
+        cores = spark.sparkContext.defaultParallelism
+        embedded = feats.repartition(_partitions(n, TREE_ROWS_PER_PARTITION, cores)).persist()
+        linear = embedded.coalesce(_partitions(n, LINEAR_ROWS_PER_PARTITION, cores))
+
+        def tune(job):
+            name, trainer, grid, path, meta_path = job
+            data = embedded if name == "forest" else linear
             model = trainer(data, grid=grid, parallelism=parallelism, seed=seed)
             model.write().overwrite().save(path)
             _write_meta(spark, meta_path, {"embedding_id": w2v.uid})
-        trained[name] = not fresh
-        loaded[name] = CrossValidatorModel.load(path)
-        ids[name] = w2v.uid
-    if embedded is not None:
+
+        # The two searches run side by side: logistic regression is bound by job
+        # scheduling (one small job per iteration), the forest by CPU, so together
+        # they keep the cluster busier than one after the other.
+        with ThreadPoolExecutor(max_workers=len(stale)) as pool:
+            for done in [pool.submit(tune, job) for job in stale]:
+                done.result()
         embedded.unpersist()
+
+    loaded = {name: CrossValidatorModel.load(f"{folder}/{name}") for name, _, _ in classifiers}
+    for name, _, _ in classifiers:
+        ids[name] = w2v.uid
     return ModelSet(folder, w2v, loaded["logreg"], loaded["forest"], trained, ids)

@@ -75,7 +75,7 @@ def knn_classify_saved_texts(spark: SparkSession, texts_csv: str, models: ModelS
                              corpus: DataFrame, k: int = 10) -> DataFrame:
     """``text, knn, neighbors_found`` for every non-null text in column 0 of the CSV."""
     texts = read_text_csv(spark, texts_csv).where(F.col("text").isNotNull())
-    scored = score_lines(models, texts, corpus, "text", k)
+    scored, _ = score_lines(models, texts, corpus, "text", k)
     return scored.select("text", "knn", F.col("neighbors_found").cast("int"))
 
 
