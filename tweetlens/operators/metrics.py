@@ -7,9 +7,11 @@ class; a label counts as positive only when it equals 1. Ratios with a zero
 denominator are null, never NaN.
 
 Threshold sweeps work on per-score counts. The running totals over scores (highest
-first) are computed inside score buckets of width 0.01, in parallel, then shifted by
-the totals of the higher buckets, which form a small table. No step needs one task
-to see all distinct scores of a group.
+first) are computed inside narrow score buckets (width 2^-20), in parallel, then
+shifted by the totals of the higher buckets. A bucket holds only the distinct scores
+that fall into it, so even a model whose scores crowd into one small range does not
+put a large share of the rows into one task; the bucket totals form a table with at
+most one row per occupied bucket.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from tweetlens.operators.sizing import broadcast_if_small
 
 _ONE_ROW = "__all"
+# Score buckets per unit of score for the running totals of a sweep.
+BUCKET_SCALE = 1 << 20
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -106,7 +110,7 @@ def score_counts(scored: DataFrame, score_col: str = "score", label_col: str = "
             F.count_if(F.col(label_col) == 1).alias("pos"),
             F.count_if(F.col(label_col) != 1).alias("neg"),
         )
-        .withColumn("bucket", F.floor(F.col("threshold") * 100))
+        .withColumn("bucket", F.floor(F.col("threshold") * BUCKET_SCALE))
     )
     in_bucket = Window.partitionBy(*g, "bucket").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

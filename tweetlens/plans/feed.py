@@ -16,12 +16,13 @@ from tweetlens.functions.time import stamp
 from tweetlens.operators.cleaning import clean_text, drop_empty
 from tweetlens.plans.common import cleaned_corpus
 from tweetlens.plans.training import models_for
-from tweetlens.session import path_exists, read_table, scoped_dir
+from tweetlens.plans.workflow import neighbour_table
+from tweetlens.session import read_table, scoped_dir
 from tweetlens.sources.compact import compact_csv
 from tweetlens.sources.stream import read_table_stream
 from tweetlens.streaming import aggregates as A
 from tweetlens.streaming import runner
-from tweetlens.streaming.scoring import OUTPUT_SCHEMA, knn_corpus, start_scoring
+from tweetlens.streaming.scoring import OUTPUT_SCHEMA, start_scoring
 
 FEED_CSV_SCHEMA = "received_at timestamp, track string, value string"
 
@@ -141,11 +142,8 @@ def stream_sentiment_by_topic_job(spark: SparkSession, data_dir: str) -> DataFra
 def neighbour_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaned labelled corpus (labels 0/1), embedded and written once."""
     models = models_for(spark, data_dir)
-    path = f"{scoped_dir(spark, 'tables', data_dir)}/knn_corpus_{models.word2vec.uid}"
-    if not path_exists(spark, path):
-        rows = cleaned_corpus(spark, data_dir).where(F.col("label").isin(0, 1))
-        knn_corpus(models, rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return neighbour_table(spark, models, cleaned_corpus(spark, data_dir),
+                           scoped_dir(spark, "tables", data_dir))
 
 
 def score_feed(spark: SparkSession, data_dir: str, lines: DataFrame, folder: str,
