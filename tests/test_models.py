@@ -6,7 +6,6 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from tweetlens.operators.features import embed, fit_word2vec, word_vectors
 from tweetlens.operators.models import fit_or_load

@@ -16,13 +16,12 @@ from tweetlens.functions.time import stamp
 from tweetlens.operators.cleaning import clean_text, drop_empty
 from tweetlens.plans.common import cleaned_corpus
 from tweetlens.plans.training import models_for
-from tweetlens.plans.workflow import neighbour_table
+from tweetlens.plans.workflow import neighbour_table, score_feed_to_csv
 from tweetlens.session import read_table, scoped_dir
 from tweetlens.sources.compact import compact_csv
 from tweetlens.sources.stream import read_table_stream
 from tweetlens.streaming import aggregates as A
 from tweetlens.streaming import runner
-from tweetlens.streaming.scoring import OUTPUT_SCHEMA, start_scoring
 
 FEED_CSV_SCHEMA = "received_at timestamp, track string, value string"
 
@@ -146,20 +145,9 @@ def neighbour_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                            scoped_dir(spark, "tables", data_dir))
 
 
-def score_feed(spark: SparkSession, data_dir: str, lines: DataFrame, folder: str,
-               run_seconds: float | None = 300, trigger: str = "availableNow",
-               mode: str = "errorifexists") -> DataFrame:
-    """Score a stream of lines into per-batch CSV, stop, and compact into one file."""
-    models = models_for(spark, data_dir)
-    corpus = neighbour_corpus(spark, data_dir)
-    query = start_scoring(spark, drop_empty(lines.select("value")), models, corpus,
-                          f"{folder}/out", f"{folder}/checkpoint", trigger)
-    runner.await_end(query, run_seconds)
-    return compact_csv(spark, f"{folder}/out", f"{folder}/compacted", OUTPUT_SCHEMA, 1, mode,
-                       columns=["stamp", "text", "lr", "rf", "knn"])
-
-
 def score_tweet_stream_job(spark: SparkSession, data_dir: str, run_seconds: float | None = 300) -> DataFrame:
     """Every non-empty feed line with its LR, RF and KNN classes and batch time stamp."""
     folder = run_folder(spark, data_dir, "score_tweet_stream")
-    return score_feed(spark, data_dir, feed_stream(spark, data_dir), folder, run_seconds)
+    return score_feed_to_csv(spark, feed_stream(spark, data_dir), models_for(spark, data_dir),
+                             neighbour_corpus(spark, data_dir), f"{folder}/out",
+                             f"{folder}/checkpoint", f"{folder}/compacted", run_seconds)
