@@ -167,20 +167,43 @@ def _cell_function(k: int | None, order: str):
     return score
 
 
+class PreparedCorpus:
+    """A corpus whose usable vectors, norms and row count are computed once and kept
+    (persisted) for many searches, such as one per micro-batch of a stream."""
+
+    def __init__(self, corpus: DataFrame):
+        if "row_key" not in corpus.columns:
+            corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
+        self.rows = valid_vectors(
+            corpus.select("neighbor_id", "row_key", "label", "vec"), "vec").persist()
+        self.count = self.rows.count()
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def _prepared(corpus) -> tuple[DataFrame, int]:
+    if isinstance(corpus, PreparedCorpus):
+        return corpus.rows, corpus.count
+    if "row_key" not in corpus.columns:
+        corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
+    c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec")
+    return c, c.count()
+
+
 def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
                  order: str = "desc", query_block_rows: int = QUERY_BLOCK_ROWS,
                  corpus_block_rows: int = CORPUS_BLOCK_ROWS) -> DataFrame:
     """Scored (query, corpus row) pairs, all of them or each query's best candidates.
 
     ``queries``: query_id, vec. ``corpus``: neighbor_id, vec, label and optionally
-    ``row_key`` (unique per corpus row; defaults to neighbor_id). ``order`` is
-    'desc' (most similar first) or 'abs_asc' (smallest absolute cosine first).
+    ``row_key`` (unique per corpus row; defaults to neighbor_id), or a
+    :class:`PreparedCorpus`. ``order`` is 'desc' (most similar first) or 'abs_asc'
+    (smallest absolute cosine first).
     """
-    if "row_key" not in corpus.columns:
-        corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
+    c, n_c = _prepared(corpus)
     q = valid_vectors(queries.select("query_id", "vec"), "vec")
-    c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec")
-    n_q, n_c = q.count(), c.count()
+    n_q = q.count()
     n_qb = _blocks(n_q, query_block_rows)
     # Enough cells to keep every core busy even when the data fits in a few blocks
     # (extra cells only copy query rows, which are small next to the scoring work).
@@ -313,12 +336,9 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, tables: int
     sent to every block of its bucket, so no cell grows with the data. Candidates
     from several tables are deduplicated and ranked as in :func:`top_k`.
     """
-    if "row_key" not in corpus.columns:
-        corpus = corpus.withColumn("row_key", F.col("neighbor_id"))
+    c, n_c = _prepared(corpus)
+    c = c.select("neighbor_id", "row_key", "label", "vec", "norm", "dim")
     q = valid_vectors(queries.select("query_id", "vec"), "vec").select("query_id", "vec", "norm", "dim")
-    c = valid_vectors(corpus.select("neighbor_id", "row_key", "label", "vec"), "vec").select(
-        "neighbor_id", "row_key", "label", "vec", "norm", "dim")
-    n_c = c.count()
     bits = max(0, min(20, int(math.floor(math.log2(max(1, n_c) / bucket_rows))))) if n_c else 0
     qs, cs = _with_buckets(q, seed, tables, bits), _with_buckets(c, seed, tables, bits)
     keys = ["dim", "table", "bucket"]

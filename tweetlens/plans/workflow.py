@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tweetlens.operators import metrics as M
 from tweetlens.operators.cleaning import clean_labeled, drop_empty
 from tweetlens.operators.corpus import binary_rows
+from tweetlens.operators.knn import PreparedCorpus
 from tweetlens.operators.models import ModelSet
 from tweetlens.operators.split import train_test_split
 from tweetlens.plans.training import SPLIT_SEED, TEST_WEIGHT, load_models, long_scores
@@ -81,11 +82,16 @@ def knn_classify_saved_texts(spark: SparkSession, texts_csv: str, models: ModelS
 
 def score_feed_to_csv(spark: SparkSession, lines: DataFrame, models: ModelSet, corpus: DataFrame,
                       output: str, checkpoint: str, compacted: str, run_seconds: float | None = 300,
-                      trigger: str = "availableNow", mode: str = "errorifexists") -> DataFrame:
+                      trigger: str = "availableNow", mode: str = "errorifexists",
+                      search: str = "exact") -> DataFrame:
     """Score a stream of lines until the input ends or ``run_seconds`` pass; stop; compact."""
-    query = start_scoring(spark, drop_empty(lines.select("value")), models, corpus, output,
-                          checkpoint, trigger)
-    runner.await_end(query, run_seconds)
+    prepared = PreparedCorpus(corpus)
+    query = start_scoring(spark, drop_empty(lines.select("value")), models, prepared, output,
+                          checkpoint, trigger, search=search)
+    try:
+        runner.await_end(query, run_seconds)
+    finally:
+        prepared.release()
     return compact_csv(spark, output, compacted, OUTPUT_SCHEMA, 1, mode, columns=OUTPUT_COLUMNS)
 
 
@@ -128,14 +134,18 @@ def score_feed_with_restart(spark: SparkSession, source: str, models: ModelSet,
     stopped; a batch cut off by the stop is replayed into its own folder.
     """
     output, checkpoint = f"{folder}/out", f"{folder}/checkpoint"
-    lines = drop_empty(feed_lines(spark, source, source_format, max_files_per_trigger=1).select("value"))
-    first = start_scoring(spark, lines, models, corpus, output, checkpoint, trigger="1 second")
-    while first.isActive and not [p for p in first.recentProgress if p.get("numInputRows", 0) > 0]:
-        time.sleep(poll_seconds)
-    first.stop()
-    lines = drop_empty(feed_lines(spark, source, source_format, max_files_per_trigger=1).select("value"))
-    second = start_scoring(spark, lines, models, corpus, output, checkpoint)
-    runner.await_end(second)
+    prepared = PreparedCorpus(corpus)
+    try:
+        lines = drop_empty(feed_lines(spark, source, source_format, 1).select("value"))
+        first = start_scoring(spark, lines, models, prepared, output, checkpoint, trigger="1 second")
+        while first.isActive and not [p for p in first.recentProgress if p.get("numInputRows", 0) > 0]:
+            time.sleep(poll_seconds)
+        first.stop()
+        lines = drop_empty(feed_lines(spark, source, source_format, 1).select("value"))
+        second = start_scoring(spark, lines, models, prepared, output, checkpoint)
+        runner.await_end(second)
+    finally:
+        prepared.release()
     return compact_csv(spark, output, f"{folder}/compacted", OUTPUT_SCHEMA, 1, mode,
                        columns=OUTPUT_COLUMNS)
 
