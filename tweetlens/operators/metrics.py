@@ -240,18 +240,27 @@ def evaluate_at_threshold(scored: DataFrame, thresholds: DataFrame, score_col: s
     """Predict score > threshold (>= when inclusive) and report counts and metrics.
 
     ``thresholds`` holds one row per group with a ``threshold`` column; groups
-    without a threshold give no row. The thresholds side is a lookup of at most one
-    row per group, broadcast after a size check.
+    without a threshold give no row. Grouped, the thresholds are a lookup of one
+    row per group, joined on the group columns (broadcast after a size check);
+    ungrouped, the single threshold is read as a scalar.
     """
-    df, g = _groups(scored, group_cols)
-    th, _ = _groups(thresholds.select(*group_cols, "threshold"), group_cols)
-    joined = df.join(broadcast_if_small(th), g)
-    s, t = F.col(score_col), F.col("threshold")
+    cols = list(group_cols)
+    s = F.col(score_col)
+    if cols:
+        joined = scored.join(broadcast_if_small(thresholds.select(*cols, "threshold")), cols)
+        t = F.col("threshold")
+    else:
+        row = thresholds.select("threshold").first()
+        if row is None:
+            return scored.sparkSession.createDataFrame(
+                [], "threshold double, tp bigint, fp bigint, fn bigint, tn bigint, "
+                    "precision double, recall double, f1 double")
+        t = F.lit(row["threshold"]).cast("double")
+        joined = scored.withColumn("threshold", t)
     pred = F.when(s >= t if inclusive else s > t, 1).otherwise(0)
-    counts = joined.groupBy(*g, "threshold").agg(*confusion_expressions(pred, F.col(label_col)))
-    out = with_precision_recall_f1(counts)
-    return _ungroup(out, g).select(*group_cols, "threshold", "tp", "fp", "fn", "tn",
-                                   "precision", "recall", "f1")
+    counts = joined.groupBy(*cols, "threshold").agg(*confusion_expressions(pred, F.col(label_col)))
+    return with_precision_recall_f1(counts).select(
+        *cols, "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
 def evaluate_holdout(scored: DataFrame, score_col: str = "score", label_col: str = "label",

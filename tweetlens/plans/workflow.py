@@ -84,7 +84,10 @@ def score_feed_to_csv(spark: SparkSession, lines: DataFrame, models: ModelSet, c
                       output: str, checkpoint: str, compacted: str, run_seconds: float | None = 300,
                       trigger: str = "availableNow", mode: str = "errorifexists",
                       search: str = "exact") -> DataFrame:
-    """Score a stream of lines until the input ends or ``run_seconds`` pass; stop; compact."""
+    """Score a stream of lines until the input ends or ``run_seconds`` pass; stop; compact.
+
+    ``search`` picks the neighbour search per batch: 'exact' or 'approx'.
+    """
     prepared = PreparedCorpus(corpus)
     query = start_scoring(spark, drop_empty(lines.select("value")), models, prepared, output,
                           checkpoint, trigger, search=search)
