@@ -33,10 +33,10 @@ def test_top_three_and_vote(corpus, queries):
     assert votes[300]["prediction"] is None
 
 
-def test_as_coded_order_and_vote(corpus, queries):
+def test_least_similar_order_and_half_k_vote(corpus, queries):
     top = knn.top_k(queries, corpus, 3, order="abs_asc")
     assert _ids(top, 100) == [5, 6, 4]
-    votes = {r["query_id"]: r for r in knn.vote(top, queries, "as_coded", 3).collect()}
+    votes = {r["query_id"]: r for r in knn.vote(top, queries, "half_k", 3).collect()}
     assert votes[100]["prediction"] == 0
 
 

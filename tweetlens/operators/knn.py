@@ -258,7 +258,7 @@ def vote(neighbors: DataFrame, queries: DataFrame, rule: str = "majority", k: in
     """One row per query: found, positives and prediction.
 
     ``majority``: 1 when 2 x positives >= found (ties go to positive).
-    ``as_coded``: 1 when positives >= floor(k / 2).
+    ``half_k``: 1 when positives >= floor(k / 2) (integer division).
     Queries without neighbours get found 0, positives 0 and a null prediction.
     """
     votes = neighbors.groupBy("query_id").agg(
