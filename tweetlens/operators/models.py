@@ -6,15 +6,15 @@ come from a seeded hash of the row id, so repeats of an id share a fold and reru
 give the same folds. The winner is refitted on all training rows.
 
 The model store keeps, under one folder, the Word2Vec model and both tuned
-classifiers in MLlib's own format, and next to each classifier the uid of the
-word-vector model it was trained on. A classifier whose recorded embedding differs
-from the current one is retrained.
+classifiers in MLlib's own format, each classifier filed under the uid of the
+word-vector model it was trained on. A classifier built on another embedding is
+therefore missing for the current one and is retrained.
 """
 
 from __future__ import annotations
 
-import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.operators.features import embed, fit_word2vec
-from tweetlens.session import path_exists
+from tweetlens.session import commit_folder, latest_child, path_exists
 
 LOGREG_GRID = [(reg, icpt) for reg in (0.0, 0.01, 0.1) for icpt in (True, False)]
 FOREST_GRID = [(depth, trees) for depth in (5, 10) for trees in (5, 10, 20, 30)]
@@ -96,9 +96,10 @@ class ModelSet:
     forest: CrossValidatorModel
     trained: dict = field(default_factory=dict)
     embedding_ids: dict = field(default_factory=dict)
+    paths: dict = field(default_factory=dict)
 
     def status(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, f"{self.folder}/{name}", bool(self.trained[name]), self.embedding_ids[name])
+        rows = [(name, self.paths[name], bool(self.trained[name]), self.embedding_ids[name])
                 for name in ("word2vec", "logreg", "forest")]
         return spark.createDataFrame(
             rows, "model string, path string, trained boolean, embedding_id string")
@@ -132,45 +133,44 @@ def _partitions(n: int, rows_per_partition: int, cap: int) -> int:
     return max(floor, min(cap, math.ceil(n / rows_per_partition)))
 
 
-def _read_meta(spark: SparkSession, path: str) -> dict | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.json(path).collect()
-    return json.loads(rows[0]["meta"]) if rows else None
-
-
-def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").json(path)
+def _save(spark: SparkSession, model, final: str) -> None:
+    """Save a model next to ``final`` and commit it there by one rename, so a store
+    never holds a half-written model and an existing one is never replaced."""
+    parent, _ = final.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_writing-{uuid.uuid4().hex}"
+    model.write().save(attempt)
+    commit_folder(spark, attempt, final)
 
 
 def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism: int = 4,
                 seed: int = SEED, word2vec_partitions: int = 1,
                 logreg_grid=LOGREG_GRID, forest_grid=FOREST_GRID) -> ModelSet:
-    """Load each model from ``folder``; train and save the ones missing or stale.
-
-    ``train`` holds the training rows: ``id``, ``label`` (0/1) and ``filtered``.
-    Every model is reloaded from its saved path before use.
+    """Load each model from the store ``folder``; train and save the missing ones.
+
+    The store is versioned and append-only: the word-vector model lives in
+    ``word2vec/<uid>`` and each classifier in ``<name>/<uid of its word-vector model>``,
+    so a classifier built on another embedding is simply not found and is trained,
+    and nothing saved earlier is overwritten. ``train`` holds the training rows:
+    ``id``, ``label`` (0/1) and ``filtered``. Every model is loaded from its saved
+    path before use.
     """
-    trained = {}
-    w2v_path = f"{folder}/word2vec"
-    if not path_exists(spark, w2v_path):
-        fit_word2vec(train, seed=seed, num_partitions=word2vec_partitions).write().overwrite().save(w2v_path)
-        trained["word2vec"] = True
-    else:
-        trained["word2vec"] = False
+    trained, paths = {}, {}
+    w2v_path = latest_child(spark, f"{folder}/word2vec", marker="metadata")
+    trained["word2vec"] = w2v_path is None
+    if w2v_path is None:
+        fitted = fit_word2vec(train, seed=seed, num_partitions=word2vec_partitions)
+        w2v_path = f"{folder}/word2vec/{fitted.uid}"
+        _save(spark, fitted, w2v_path)
     w2v = Word2VecModel.load(w2v_path)
-    ids = {"word2vec": w2v.uid}
+    paths["word2vec"] = w2v_path
 
     classifiers = (("logreg", train_logreg, logreg_grid), ("forest", train_forest, forest_grid))
     stale = []
     for name, trainer, grid in classifiers:
-        path, meta_path = f"{folder}/{name}", f"{folder}/{name}_embedding"
-        meta = _read_meta(spark, meta_path)
-        fresh = path_exists(spark, path) and meta is not None and meta.get("embedding_id") == w2v.uid
-        trained[name] = not fresh
-        if not fresh:
-            stale.append((name, trainer, grid, path, meta_path))
+        paths[name] = f"{folder}/{name}/{w2v.uid}"
+        trained[name] = not path_exists(spark, f"{paths[name]}/metadata")
+        if trained[name]:
+            stale.append((name, trainer, grid))
 
     if stale:
         feats = embed(w2v, train).select("id", "label", "features")
@@ -180,11 +180,9 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
         linear = embedded.coalesce(_partitions(n, LINEAR_ROWS_PER_PARTITION, cores))
 
         def tune(job):
-            name, trainer, grid, path, meta_path = job
+            name, trainer, grid = job
             data = embedded if name == "forest" else linear
-            model = trainer(data, grid=grid, parallelism=parallelism, seed=seed)
-            model.write().overwrite().save(path)
-            _write_meta(spark, meta_path, {"embedding_id": w2v.uid})
+            _save(spark, trainer(data, grid=grid, parallelism=parallelism, seed=seed), paths[name])
 
         # The two searches run side by side: logistic regression is bound by job
         # scheduling (one small job per iteration), the forest by CPU, so together
@@ -194,7 +192,6 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
                 done.result()
         embedded.unpersist()
 
-    loaded = {name: CrossValidatorModel.load(f"{folder}/{name}") for name, _, _ in classifiers}
-    for name, _, _ in classifiers:
-        ids[name] = w2v.uid
-    return ModelSet(folder, w2v, loaded["logreg"], loaded["forest"], trained, ids)
+    loaded = {name: CrossValidatorModel.load(paths[name]) for name, _, _ in classifiers}
+    ids = {name: w2v.uid for name in ("word2vec", "logreg", "forest")}
+    return ModelSet(folder, w2v, loaded["logreg"], loaded["forest"], trained, ids, paths)

@@ -13,8 +13,8 @@ from tweetlens.operators import corpus as C
 from tweetlens.operators.cleaning import clean_unlabeled
 from tweetlens.operators.split import split_assignment
 from tweetlens.operators.validation import quarantine
-from tweetlens.plans.common import CLEANED_COLUMNS, cleaned_corpus
-from tweetlens.session import read_table, scoped_dir
+from tweetlens.plans.common import CLEANED_COLUMNS, cleaned_corpus, tables_dir
+from tweetlens.session import read_table
 
 
 def _labeled(spark, data_dir):
@@ -23,7 +23,7 @@ def _labeled(spark, data_dir):
 
 def clean_labeled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned labelled corpus (rows with an integer label), written as a table."""
-    return cleaned_corpus(spark, data_dir, rewrite=True).select(*CLEANED_COLUMNS)
+    return cleaned_corpus(spark, data_dir).select(*CLEANED_COLUMNS)
 
 
 def clean_unlabeled_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_labeled_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose sentiment cannot train a binary model, written as a table."""
     bad = quarantine(_labeled(spark, data_dir)).select("item_id", "sentiment", "text", "reason")
-    path = scoped_dir(spark, "tables", data_dir) + "/quarantined_rows"
+    path = tables_dir(spark, data_dir) + "/quarantined_rows"
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -98,7 +98,7 @@ def quarantine_bad_labeled_rows_job(spark: SparkSession, data_dir: str) -> DataF
 def duplicate_item_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with two or more rows and whether their copies disagree, written as a table."""
     report = C.duplicate_item_report(_labeled(spark, data_dir))
-    path = scoped_dir(spark, "tables", data_dir) + "/duplicate_items"
+    path = tables_dir(spark, data_dir) + "/duplicate_items"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

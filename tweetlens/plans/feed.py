@@ -9,12 +9,14 @@ shared work folder, and the job returns the final result read back from the outp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions.time import stamp
 from tweetlens.operators.cleaning import clean_text, drop_empty
-from tweetlens.plans.common import cleaned_corpus
+from tweetlens.plans.common import cleaned_corpus, tables_dir
 from tweetlens.plans.training import models_for
 from tweetlens.plans.workflow import neighbour_table, score_feed_to_csv
 from tweetlens.session import read_table, scoped_dir
@@ -70,7 +72,7 @@ def compact_csv_job(spark: SparkSession, data_dir: str, num_files: int = 1,
     """The streamed CSV folder merged into ``num_files`` files, read back."""
     write_csv_stream_job(spark, data_dir)
     folder = run_folder(spark, data_dir, "write_csv_stream")
-    target = run_folder(spark, data_dir, "compact_csv") + "/out"
+    target = f"{run_folder(spark, data_dir, 'compact_csv')}/{uuid.uuid4().hex[:8]}"
     return compact_csv(spark, f"{folder}/out", target, FEED_CSV_SCHEMA, num_files, mode)
 
 
@@ -142,7 +144,7 @@ def neighbour_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaned labelled corpus (labels 0/1), embedded and written once."""
     models = models_for(spark, data_dir)
     return neighbour_table(spark, models, cleaned_corpus(spark, data_dir),
-                           scoped_dir(spark, "tables", data_dir))
+                           tables_dir(spark, data_dir))
 
 
 def score_tweet_stream_job(spark: SparkSession, data_dir: str, run_seconds: float | None = 300) -> DataFrame:

@@ -17,7 +17,7 @@ from tweetlens.operators.corpus import binary_rows
 from tweetlens.operators.features import embed_as_array, word_vectors
 from tweetlens.operators.models import ModelSet, fit_or_load, grid_table
 from tweetlens.operators.split import train_test_split
-from tweetlens.plans.common import cleaned_corpus
+from tweetlens.plans.common import cleaned_corpus, tables_dir
 from tweetlens.operators.cleaning import clean_unlabeled
 from tweetlens.session import read_table, scoped_dir
 
@@ -173,7 +173,7 @@ def score_unlabeled_batch_job(spark: SparkSession, data_dir: str,
     cleaned = clean_unlabeled(read_table(spark, data_dir, "unlabeled_tweets"), "item_id", "text")
     scored = score_texts(models, cleaned, lr_threshold).select(
         F.col("id").alias("item_id"), "lr_score", "lr_pred", "rf_score", "rf_pred")
-    path = scoped_dir(spark, "tables", data_dir) + "/unlabeled_predictions"
+    path = tables_dir(spark, data_dir) + "/unlabeled_predictions"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

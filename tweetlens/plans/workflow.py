@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tweetlens.operators.knn import PreparedCorpus
 from tweetlens.operators.models import ModelSet
 from tweetlens.operators.split import train_test_split
 from tweetlens.plans.training import SPLIT_SEED, TEST_WEIGHT, load_models, long_scores
-from tweetlens.session import path_exists
+from tweetlens.session import commit_folder, path_exists
 from tweetlens.sources.compact import compact_csv
 from tweetlens.sources.csv import DROP, read_labeled_csv, read_text_csv
 from tweetlens.sources.stream import read_table_stream, read_text_stream
@@ -34,12 +35,14 @@ OUTPUT_COLUMNS = ["stamp", "text", "lr", "rf", "knn"]
 
 
 def cleaned_export(spark: SparkSession, export_csv: str, work_folder: str) -> DataFrame:
-    """Read the export by position (bad rows quarantined), clean it, write it as a table."""
+    """Read the export by position (bad rows quarantined), clean it, write it as a table.
+
+    ``work_folder`` must be new; the quarantine and the cleaned table go inside it.
+    """
     rows = read_labeled_csv(spark, export_csv, mode=DROP,
                             quarantine_path=f"{work_folder}/quarantine")
     path = f"{work_folder}/cleaned"
-    clean_labeled(rows).withColumn("row_key", F.monotonically_increasing_id()) \
-        .write.mode("overwrite").parquet(path)
+    clean_labeled(rows).withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -53,22 +56,36 @@ def holdout_metrics(models: ModelSet, test: DataFrame) -> DataFrame:
         "model", F.lit(n).cast("long").alias("test_rows"), "threshold", "precision", "recall", "f1")
 
 
-def train_and_evaluate(spark: SparkSession, export_csv: str, model_folder: str,
-                       output_folder: str) -> DataFrame:
-    """Train (or load) the models from the export and write their hold-out metrics."""
-    cleaned = cleaned_export(spark, export_csv, f"{output_folder}/work")
+def _train_and_evaluate(spark: SparkSession, export_csv: str, model_folder: str,
+                        output_folder: str) -> tuple[DataFrame, DataFrame]:
+    run = f"{output_folder}/{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+    cleaned = cleaned_export(spark, export_csv, f"{run}/work")
     train, test = train_test_split(binary_rows(cleaned), "id", TEST_WEIGHT, SPLIT_SEED)
     models = load_models(spark, model_folder, train)
-    metrics = holdout_metrics(models, test)
-    metrics.write.mode("overwrite").parquet(f"{output_folder}/holdout_metrics")
-    return spark.read.parquet(f"{output_folder}/holdout_metrics")
+    holdout_metrics(models, test).write.parquet(f"{run}/holdout_metrics")
+    return spark.read.parquet(f"{run}/holdout_metrics"), cleaned
+
+
+def train_and_evaluate(spark: SparkSession, export_csv: str, model_folder: str,
+                       output_folder: str) -> DataFrame:
+    """Train (or load) the models from the export and write their hold-out metrics.
+
+    Each call writes into its own new sub-folder of ``output_folder`` (the quarantine,
+    the cleaned table and the metrics table), so reruns never replace earlier output.
+    """
+    return _train_and_evaluate(spark, export_csv, model_folder, output_folder)[0]
 
 
 def neighbour_table(spark: SparkSession, models: ModelSet, cleaned: DataFrame, folder: str) -> DataFrame:
-    """Embed and normalise the labelled corpus once per word-vector model, as a table."""
+    """Embed and normalise the labelled corpus once per word-vector model, as a table.
+
+    A table already committed for this word-vector model is reused as it is.
+    """
     path = f"{folder}/knn_corpus_{models.word2vec.uid}"
     if not path_exists(spark, path):
-        knn_corpus(models, cleaned.where(F.col("label").isin(0, 1))).write.mode("overwrite").parquet(path)
+        attempt = f"{folder}/_writing-{uuid.uuid4().hex}"
+        knn_corpus(models, cleaned.where(F.col("label").isin(0, 1))).write.parquet(attempt)
+        commit_folder(spark, attempt, path)
     return spark.read.parquet(path)
 
 
@@ -113,18 +130,18 @@ def train_then_stream(spark: SparkSession, export_csv: str, model_folder: str, s
                       source_format: str = "text", mode: str = "errorifexists") -> DataFrame:
     """Get the models, report hold-out metrics, stream-score the feed, stop, compact.
 
-    Returns the compacted prediction log. A second run with the same folders loads
-    the models and trains nothing.
+    Returns the compacted prediction log. The stream's output folder and checkpoint are
+    shared by all runs (a rerun continues where the last one stopped); the hold-out
+    report and the compacted file of each run go to new sub-folders. A second run
+    with the same folders loads the models and trains nothing.
     """
-    metrics_folder = f"{output_folder}/training"
-    train_and_evaluate(spark, export_csv, model_folder, metrics_folder)
-    cleaned = spark.read.parquet(f"{metrics_folder}/work/cleaned")
+    _, cleaned = _train_and_evaluate(spark, export_csv, model_folder, f"{output_folder}/training")
     train, _ = train_test_split(binary_rows(cleaned), "id", TEST_WEIGHT, SPLIT_SEED)
     models = load_models(spark, model_folder, train)
     corpus = neighbour_table(spark, models, cleaned, f"{output_folder}/tables")
+    compacted = f"{output_folder}/compacted/{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     return score_feed_to_csv(spark, feed_lines(spark, source, source_format), models, corpus,
-                             f"{output_folder}/stream", checkpoint, f"{output_folder}/compacted",
-                             run_seconds, mode=mode)
+                             f"{output_folder}/stream", checkpoint, compacted, run_seconds, mode=mode)
 
 
 def score_feed_with_restart(spark: SparkSession, source: str, models: ModelSet, corpus: DataFrame,

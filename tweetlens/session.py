@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,17 @@ def scoped_dir(spark: SparkSession, kind: str, key: str) -> str:
     return f"{work_dir(spark)}/tweetlens/{kind}/{digest}"
 
 
+def run_dir(spark: SparkSession, kind: str, key: str) -> str:
+    """Like :func:`scoped_dir`, but private to this application, so that tables
+    written there never replace anything an earlier run wrote."""
+    return f"{scoped_dir(spark, kind, key)}/{spark.sparkContext.applicationId}"
+
+
+def scratch_path(spark: SparkSession, prefix: str = "scratch") -> str:
+    """A fresh, unused folder name under the work folder."""
+    return f"{work_dir(spark)}/tweetlens/{prefix}/{uuid.uuid4().hex}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,6 +72,45 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def commit_folder(spark: SparkSession, written: str, final: str) -> bool:
+    """Move a folder just written at ``written`` to ``final`` unless ``final`` exists.
+
+    The move is one file-system rename, so readers see either no folder or a whole
+    one. When another attempt already committed ``final`` (a replayed batch, a
+    concurrent run), that one is kept and the folder written here, which this run
+    made, is deleted. Returns True when this attempt was committed.
+    """
+    fs, src = _fs_path(spark, written)
+    _, dst = _fs_path(spark, final)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return True
+    fs.delete(src, True)
+    return False
+
+
+def latest_child(spark: SparkSession, path: str, marker: str | None = None) -> str | None:
+    """The most recently modified sub-folder of ``path`` (hidden ones skipped), if any.
+
+    With ``marker``, only sub-folders that contain an entry of that name count.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if marker and not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), marker)):
+            continue
+        if status.isDirectory() and not name.startswith(("_", ".")):
+            if best is None or status.getModificationTime() > best.getModificationTime():
+                best = status
+    return best.getPath().toString() if best is not None else None
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files (not markers or checksums) directly in ``path``."""
     fs, hpath = _fs_path(spark, path)

@@ -5,19 +5,23 @@ Two sink patterns, both exactly-once across restarts:
 * ``append_to_parquet`` / ``append_to_csv``: the file sink, whose commit log makes
   replayed batches invisible.
 * ``update_changelog``: for aggregates. Each micro-batch writes the groups it
-  changed into ``<output>/batch_id=<n>``, overwriting that folder when a batch is
-  replayed; ``latest_rows`` keeps, per group, the row of the highest batch. The
-  stream's state (one row per group) lives in the checkpoint, so late rows update
-  their group without a watermark.
+  changed into a fresh attempt folder and commits it by renaming it to
+  ``<output>/batch_id=<n>``; a replayed batch finds its folder committed and drops
+  its own attempt, so every batch counts once and nothing earlier is deleted.
+  ``latest_rows`` keeps, per group, the row of the highest batch. The stream's state
+  (one row per group) lives in the checkpoint, so late rows update their group
+  without a watermark.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tweetlens.session import path_exists
+from tweetlens.session import commit_folder, path_exists
 from tweetlens.sources.csv import CSV_OPTIONS
 
 
@@ -61,7 +65,9 @@ def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
     """Run a streaming aggregate in update mode, logging changed groups per batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        attempt = f"{output}/_attempts/{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(attempt)
+        commit_folder(batch.sparkSession, attempt, f"{output}/batch_id={batch_id}")
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
