@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlens.operators import knn
 from tweetlens.operators import metrics as M
+from tweetlens.operators.cleaning import clean_unlabeled
 from tweetlens.operators.corpus import binary_rows
 from tweetlens.operators.features import embed_as_array, word_vectors
 from tweetlens.operators.models import ModelSet, fit_or_load, grid_table
 from tweetlens.operators.split import train_test_split
 from tweetlens.plans.common import cleaned_corpus, tables_dir
-from tweetlens.operators.cleaning import clean_unlabeled
 from tweetlens.session import read_table, scoped_dir
+from tweetlens.streaming.scoring import knn_corpus
 
 TEST_WEIGHT = 0.3
 SPLIT_SEED = 42
@@ -190,3 +192,28 @@ def holdout_roc_points_by_model_job(spark: SparkSession, data_dir: str) -> DataF
     """ROC curve points of both tuned classifiers on the hold-out part."""
     scored = long_scores(score_holdout_job(spark, data_dir))
     return M.roc_curve_points(scored, group_cols=["model"])
+
+
+KNN_TEST_WEIGHT = 0.005
+
+
+def knn_holdout_on_corpus_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Hold-out precision/recall/F1 of the k-nearest-neighbour vote on the labelled corpus.
+
+    The trainable corpus is split by the seeded id rule with a 0.5% test side; test
+    rows are the queries and training rows with a non-zero vector the neighbours,
+    both embedded with the stored word-vector model. Queries whose own vector is zero
+    get no prediction and are left out of the counts.
+    """
+    rows = binary_rows(cleaned_corpus(spark, data_dir))
+    train, test = train_test_split(rows, "id", KNN_TEST_WEIGHT, SPLIT_SEED)
+    models = models_for(spark, data_dir)
+    corpus = knn_corpus(models, train)
+    queries = embed_as_array(models.word2vec, test, "filtered", "vec").select(
+        F.col("row_key").alias("query_id"), "vec", "label")
+    votes = knn.vote(knn.top_k(queries, corpus, k), queries, "majority", k)
+    judged = votes.join(queries.select("query_id", "label"), "query_id").where(
+        F.col("prediction").isNotNull())
+    counts = M.confusion_counts(judged, "prediction", "label")
+    return M.with_precision_recall_f1(counts).select(
+        "tp", "fp", "fn", "tn", "precision", "recall", "f1")
