@@ -111,17 +111,6 @@ def latest_child(spark: SparkSession, path: str, marker: str | None = None) -> s
     return best.getPath().toString() if best is not None else None
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files (not markers or checksums) directly in ``path``."""
-    fs, hpath = _fs_path(spark, path)
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
