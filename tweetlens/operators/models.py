@@ -65,9 +65,14 @@ def train_logreg(train: DataFrame, grid=LOGREG_GRID, num_folds: int = NUM_FOLDS,
 
 def train_forest(train: DataFrame, grid=FOREST_GRID, num_folds: int = NUM_FOLDS,
                  parallelism: int = 4, seed: int = SEED) -> CrossValidatorModel:
-    """Tune a random forest (Gini, 32 bins, bootstrap, automatic feature subsets)."""
+    """Tune a random forest (Gini, 32 bins, bootstrap, automatic feature subsets).
+
+    Each row's current tree node is cached between levels (checkpointed every ten
+    levels to the session's checkpoint folder), which spares re-walking deep trees.
+    """
     rf = RandomForestClassifier(impurity="gini", maxBins=32, bootstrap=True,
-                                featureSubsetStrategy="auto", seed=seed)
+                                featureSubsetStrategy="auto", seed=seed,
+                                cacheNodeIds=True, checkpointInterval=10)
     maps = [{rf.maxDepth: depth, rf.numTrees: trees} for depth, trees in grid]
     return _cross_validate(rf, maps, train, parallelism, num_folds, seed)
 
