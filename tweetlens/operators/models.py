@@ -147,8 +147,19 @@ def _save(spark: SparkSession, model, final: str) -> None:
     commit_folder(spark, attempt, final)
 
 
+# Training sentences per Word2Vec partition when the partition count is derived from
+# the data: small corpora train in one partition (repeatable, best quality); large
+# ones spread over more tasks, capped at the cluster's cores.
+WORD2VEC_ROWS_PER_PARTITION = 1_000_000
+
+
+def word2vec_partitions_for(spark: SparkSession, n_rows: int) -> int:
+    wanted = math.ceil(n_rows / WORD2VEC_ROWS_PER_PARTITION)
+    return max(1, min(spark.sparkContext.defaultParallelism, wanted))
+
+
 def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism: int = 4,
-                seed: int = SEED, word2vec_partitions: int = 1,
+                seed: int = SEED, word2vec_partitions: int | None = None,
                 logreg_grid=LOGREG_GRID, forest_grid=FOREST_GRID) -> ModelSet:
     """Load each model from the store ``folder``; train and save the missing ones.
 
@@ -157,13 +168,16 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
     so a classifier built on another embedding is simply not found and is trained,
     and nothing saved earlier is overwritten. ``train`` holds the training rows:
     ``id``, ``label`` (0/1) and ``filtered``. Every model is loaded from its saved
-    path before use.
+    path before use. ``word2vec_partitions`` defaults to one partition per million
+    training rows (at least one, at most the core count); a given count keeps the
+    vectors repeatable.
     """
     trained, paths = {}, {}
     w2v_path = latest_child(spark, f"{folder}/word2vec", marker="metadata")
     trained["word2vec"] = w2v_path is None
     if w2v_path is None:
-        fitted = fit_word2vec(train, seed=seed, num_partitions=word2vec_partitions)
+        parts = word2vec_partitions or word2vec_partitions_for(spark, train.count())
+        fitted = fit_word2vec(train, seed=seed, num_partitions=parts)
         w2v_path = f"{folder}/word2vec/{fitted.uid}"
         _save(spark, fitted, w2v_path)
     w2v = Word2VecModel.load(w2v_path)
