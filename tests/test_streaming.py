@@ -109,3 +109,19 @@ def test_clean_stream_equals_batch(spark, setup):
     cols = ["value", "filtered", "alias", "repetition", "exclamation"]
     streamed = sorted(map(str, spark.read.parquet(f"{out}/data").select(*cols).collect()))
     assert streamed == sorted(map(str, batch.select(*cols).collect()))
+
+
+def test_changelog_snapshots_keep_the_latest_rows(spark, setup):
+    folder, _, _, _ = setup
+    out = f"{folder}/changelog"
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)]]):
+        spark.createDataFrame(rows, "k string, n long").write.parquet(f"{out}/batch_id={batch}")
+    want = {"a": 2, "b": 7, "c": 5}
+    plain = runner.latest_rows(spark, out, ["k"], fold_after=50)
+    assert {r["k"]: r["n"] for r in plain.collect()} == want
+    folded = runner.latest_rows(spark, out, ["k"], fold_after=2)
+    assert {r["k"]: r["n"] for r in folded.collect()} == want
+    assert os.path.isdir(f"{out}/_snapshots/upto=3")
+    spark.createDataFrame([("c", 9)], "k string, n long").write.parquet(f"{out}/batch_id=4")
+    again = runner.latest_rows(spark, out, ["k"], fold_after=2)
+    assert {r["k"]: r["n"] for r in again.collect()} == {"a": 2, "b": 7, "c": 9}

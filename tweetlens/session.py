@@ -111,6 +111,14 @@ def latest_child(spark: SparkSession, path: str, marker: str | None = None) -> s
     return best.getPath().toString() if best is not None else None
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

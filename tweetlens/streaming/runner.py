@@ -8,7 +8,8 @@ Two sink patterns, both exactly-once across restarts:
   changed into a fresh attempt folder and commits it by renaming it to
   ``<output>/batch_id=<n>``; a replayed batch finds its folder committed and drops
   its own attempt, so every batch counts once and nothing earlier is deleted.
-  ``latest_rows`` keeps, per group, the row of the highest batch. The stream's state
+  ``latest_rows`` keeps, per group, the row of the highest batch, folding long
+  changelogs into snapshots as it goes. The stream's state
   (one row per group) lives in the checkpoint, so late rows update their group
   without a watermark.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tweetlens.session import commit_folder, path_exists
+from tweetlens.session import child_names, commit_folder
 from tweetlens.sources.csv import CSV_OPTIONS
 
 
@@ -74,14 +75,48 @@ def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
     await_end(_start(writer, trigger, run_seconds), run_seconds)
 
 
-def latest_rows(spark: SparkSession, output: str, keys: list[str], schema=None) -> DataFrame:
+# A changelog is folded into a snapshot once this many batches follow the last one.
+FOLD_AFTER_BATCHES = 50
+
+
+def _numbered(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in names
+                  if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def latest_rows(spark: SparkSession, output: str, keys: list[str], schema=None,
+                fold_after: int = FOLD_AFTER_BATCHES) -> DataFrame:
     """The final aggregate: for each group, its row from the latest batch that changed it.
 
-    ``schema`` (of the aggregate) gives an empty result when no batch wrote anything.
+    Reads the newest snapshot (if any) plus the batches after it. When more than
+    ``fold_after`` batches follow the snapshot, a new snapshot is written first and
+    committed by rename, so reads stay bounded by the number of groups, not by the
+    life of the stream; older folders are left in place. ``schema`` (of the
+    aggregate) gives an empty result when nothing was written.
     """
-    if not path_exists(spark, output):
+    batches = _numbered(child_names(spark, output), "batch_id=")
+    snapshots = _numbered(child_names(spark, f"{output}/_snapshots"), "upto=")
+    upto = snapshots[-1] if snapshots else -1
+    newer = [b for b in batches if b > upto]
+    if upto < 0 and not newer:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(output)
+    if len(newer) > fold_after:
+        rows = _merge(spark, output, keys, upto, bool(newer))
+        attempt = f"{output}/_snapshots/_writing-{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        commit_folder(spark, attempt, f"{output}/_snapshots/upto={newer[-1]}")
+        upto, newer = newer[-1], []
+    return _merge(spark, output, keys, upto, bool(newer))
+
+
+def _merge(spark: SparkSession, output: str, keys: list[str], upto: int, has_newer: bool) -> DataFrame:
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{output}/_snapshots/upto={upto}")
+                     .withColumn("batch_id", F.lit(upto)))
+    if has_newer:
+        parts.append(spark.read.parquet(output).where(F.col("batch_id") > upto))
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop(
         "__rn", "batch_id")
