@@ -104,3 +104,33 @@ def test_sweep_across_many_buckets_matches_brute_force(spark):
         tp = sum(1 for s, l in clean if s >= t and l == 1)
         fp = sum(1 for s, l in clean if s >= t and l != 1)
         assert got[t] == pytest.approx(2 * tp / (2 * tp + fp + pos - tp), abs=1e-12)
+
+
+def _curve_areas(rows):
+    """Plain-Python trapezoid areas over distinct thresholds, highest first."""
+    pos = sum(1 for _, l in rows if l == 1)
+    neg = len(rows) - pos
+    roc, pr = [(0.0, 0.0)], []
+    for t in sorted({s for s, _ in rows}, reverse=True):
+        tp = sum(1 for s, l in rows if s >= t and l == 1)
+        fp = sum(1 for s, l in rows if s >= t and l != 1)
+        roc.append((fp / neg, tp / pos))
+        pr.append((tp / pos, tp / (tp + fp)))
+    roc.append((1.0, 1.0))
+    pr = [(0.0, pr[0][1])] + pr
+    return _trapezoids(roc), _trapezoids(pr)
+
+
+def _trapezoids(points):
+    return sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(points, points[1:]))
+
+
+def test_areas_match_brute_force_with_ties(spark):
+    import random
+    rnd = random.Random(8)
+    rows = [(rnd.choice([0.1, 0.25, 0.5, 0.5, 0.75, 0.9, rnd.random()]), rnd.choice([0, 1, 1, 2]))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "score double, label int")
+    roc, pr = _curve_areas(rows)
+    assert M.area_under_roc(df).first()["auc"] == pytest.approx(roc, abs=1e-12)
+    assert M.area_under_pr(df).first()["auc_pr"] == pytest.approx(pr, abs=1e-12)
