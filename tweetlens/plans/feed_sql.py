@@ -25,7 +25,7 @@ FROM tweet_stream WHERE value <> ''"""
 COMPACT_CSV_SQL = WRITE_CSV_STREAM_SQL
 
 STREAM_VOLUME_BY_TRACK_SQL = f"""
-SELECT {_TRACK} AS track, date_trunc('hour', timezone('UTC', received_at)) AS hour,
+SELECT {_TRACK} AS track, timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour,
        count(*) AS lines, count(DISTINCT value) AS distinct_lines
 FROM tweet_stream GROUP BY 1, 2"""
 
