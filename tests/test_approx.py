@@ -53,7 +53,8 @@ def test_approx_score_quantiles_ranks(spark):
             assert low - 0.001 * n - 1 <= target <= high + 0.001 * n + 1, (model, r["p"])
 
 
-@pytest.mark.parametrize("name", ["stream_sentiment_by_track_day", "stream_sentiment_by_topic"])
+@pytest.mark.parametrize("name", ["stream_sentiment_by_track_day", "stream_sentiment_by_topic",
+                                  "stream_sentiment_by_track_hour"])
 def test_sentiment_shares_are_consistent(spark, name):
     d = sf_dir("sf0.01")
     df = getattr(feed, f"{name}_job")(spark, d)

@@ -132,6 +132,14 @@ def stream_sentiment_by_track_day_job(spark: SparkSession, data_dir: str) -> Dat
     return A.with_share(_changelog(spark, agg, folder, ["track", "day"]))
 
 
+def stream_sentiment_by_track_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines the logistic model calls positive, per normalised track and UTC hour,
+    to see swings within a day (such as one bad day of a busy handle)."""
+    folder = run_folder(spark, data_dir, "stream_sentiment_by_track_hour")
+    agg = A.sentiment_by_track_hour(_predicted_feed(spark, data_dir))
+    return A.with_share(_changelog(spark, agg, folder, ["track", "hour"]))
+
+
 def stream_sentiment_by_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of lines the logistic model calls positive, per topic of the tracked handle."""
     folder = run_folder(spark, data_dir, "stream_sentiment_by_topic")
