@@ -64,3 +64,16 @@ def test_sentiment_shares_are_consistent(spark, name):
     for r in rows:
         assert 0 <= r["positives"] <= r["lines"]
         assert r["positive_share"] == pytest.approx(r["positives"] / r["lines"])
+
+
+def test_calibration_bins_cover_the_holdout(spark):
+    d = sf_dir("sf0.01")
+    rows = training.holdout_calibration_by_model_job(spark, d).collect()
+    scores = training.score_holdout_job(spark, d).count()
+    for model in ("logreg", "forest"):
+        mine = [r for r in rows if r["model"] == model]
+        assert sum(r["rows"] for r in mine) == scores
+        for r in mine:
+            assert 0 <= r["bin"] <= 9
+            assert r["bin"] / 10 <= r["mean_score"] <= (r["bin"] + 1) / 10
+            assert 0.0 <= r["positive_rate"] <= 1.0

@@ -217,3 +217,17 @@ def knn_holdout_on_corpus_job(spark: SparkSession, data_dir: str, k: int = 10) -
     counts = M.confusion_counts(judged, "prediction", "label")
     return M.with_precision_recall_f1(counts).select(
         "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+
+
+def holdout_calibration_by_model_job(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of both tuned classifiers on the hold-out part: per model and
+    probability bin (tenths by default), the rows, the mean predicted class-1
+    probability and the observed share of positive labels."""
+    scored = long_scores(score_holdout_job(spark, data_dir))
+    bin_ = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.groupBy("model", bin_.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("rows"),
+             F.avg("score").alias("mean_score"),
+             F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))
+    )
