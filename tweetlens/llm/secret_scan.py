@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,10 +117,10 @@ class _Places:
 class Automaton:
     """A minimal deterministic automaton for several patterns.
 
-    ``steps`` maps a state and a byte to the next state as ``steps[state | byte]``; states are
-    multiples of 256, start at 0 and are numbered so that those from ``first_final`` on end
-    a match. ``kinds`` tells which patterns end there. With ``anywhere``, a match may start at
-    any byte.
+    ``classes`` maps a byte to its class: bytes that no pattern tells apart share one.
+    ``steps`` maps a state and a class to the next state as ``steps[state | class]``. The
+    start is state 0. States from ``first_final`` on end a match, and ``kinds`` tells of
+    which patterns. With ``anywhere``, a match may start at any byte.
     """
 
     def __init__(self, patterns: list[tuple[str, bool]], anywhere: bool, backwards: bool = False):
@@ -130,50 +131,50 @@ class Automaton:
             start = places.new()
             places.empty[root].append(start)
             ends[places.add(_parser.parse(pattern), start, any_case, backwards)] = number
+        sets = {accepted for steps in places.steps for accepted, _ in steps}
+        members: dict[tuple[bool, ...], int] = {}
+        self.classes = bytes(members.setdefault(tuple(byte in s for s in sets), len(members)) for byte in range(256))
+        samples = [self.classes.index(k) for k in range(len(members))]
         begin = places.closure({root})
         states, table = {begin: 0}, []
         for state in (todo := [begin]):
-            targets: list[set[int]] = [set() for _ in range(256)]
-            for place in state:
-                for accepted, target in places.steps[place]:
-                    for byte in accepted:
-                        targets[byte].add(target)
-            row, seen = [], {}
-            for reached in map(frozenset, targets):
-                if reached not in seen:
-                    closed = places.closure(set(reached) | (set(begin) if anywhere else set()))
-                    if closed not in states:
-                        states[closed] = len(states)
-                        todo.append(closed)
-                    seen[reached] = states[closed]
-                row.append(seen[reached])
+            row = []
+            for byte in samples:
+                reached = {target for place in state for accepted, target in places.steps[place] if byte in accepted}
+                closed = places.closure(reached | begin if anywhere else reached)
+                if closed not in states:
+                    states[closed] = len(states)
+                    todo.append(closed)
+                row.append(states[closed])
             table.append(row)
-        kinds = [tuple(sorted({ends[p] for p in state if p in ends})) for state in states]
-        self._lay_out(table, kinds)
+        self._lay_out(np.array(table), [tuple(sorted({ends[p] for p in state if p in ends})) for state in states])
 
-    def _lay_out(self, table: list[list[int]], kinds: list[tuple[int, ...]]) -> None:
+    def _lay_out(self, table: np.ndarray, kinds: list[tuple[int, ...]]) -> None:
         """Merge states that no text can tell apart, then number them, final ones last."""
-        block, count = kinds, 0
-        while len(set(block)) != count:
-            count = len(set(block))
-            names: dict = {}
-            block = [names.setdefault((kinds[s], block[s], *[block[t] for t in row]), len(names))
-                     for s, row in enumerate(table)]
-        chosen = {b: s for s, b in reversed(list(enumerate(block)))}
-        order = sorted(chosen, key=lambda b: (b != block[0], bool(kinds[chosen[b]]), b))
-        number = {b: k << 8 for k, b in enumerate(order)}
-        self.steps = [number[block[t]] for b in order for t in table[chosen[b]]]
-        self.kinds = {number[b]: kinds[chosen[b]] for b in order if kinds[chosen[b]]}
-        self.first_final = min(self.kinds, default=len(self.steps))
+        block = np.unique([str(k) for k in kinds], return_inverse=True)[1]
+        count = 0
+        while block.max() + 1 != count:
+            count = block.max() + 1
+            block = np.unique(np.column_stack((block, block[table])), axis=0, return_inverse=True)[1].reshape(-1)
+        sample = np.unique(block, return_index=True)[1]
+        order = sorted(range(len(sample)), key=lambda b: (b != block[0], bool(kinds[sample[b]])))
+        width = 1 << (table.shape[1] - 1).bit_length()
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order)) * width
+        steps = np.zeros((len(order), width), np.int64)
+        steps[:, :table.shape[1]] = number[block[table[sample[order]]]]
+        self.steps = steps.reshape(-1).tolist()
+        self.kinds = {int(number[b]): kinds[sample[b]] for b in order if kinds[sample[b]]}
+        self.first_final = min(self.kinds)
         # From a dead state no match can be reached.
-        self.dead = next((k for k in number.values() if k not in self.kinds
-                          and set(self.steps[k:k + 256]) == {k}), -1)
+        stuck = (steps[:, :table.shape[1]] == np.arange(len(order))[:, None] * width).all(axis=1)
+        self.dead = next((int(k) * width for k in np.flatnonzero(stuck) if k * width not in self.kinds), -1)
 
     def longest(self, text: bytes, places: range) -> int:
         """How many bytes of ``text``, read at ``places``, the longest match takes, or -1."""
-        state, size = 0, -1
+        state, size, classes = 0, -1, self.classes
         for count, at in enumerate(places, 1):
-            state = self.steps[state | text[at]]
+            state = self.steps[state | classes[text[at]]]
             if state == self.dead:
                 break
             if state >= self.first_final:
@@ -202,7 +203,7 @@ class Scanner:
         automaton's state there."""
         search = self._search
         steps, final, state, found = search.steps, search.first_final, 0, []
-        for at, byte in enumerate(text, 1):
+        for at, byte in enumerate(text.translate(search.classes), 1):
             state = steps[state | byte]
             if state >= final:
                 found.append((at, state))
