@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,13 +135,17 @@ class Automaton:
         members: dict[tuple[bool, ...], int] = {}
         self.classes = bytes(members.setdefault(tuple(byte in s for s in sets), len(members)) for byte in range(256))
         samples = [self.classes.index(k) for k in range(len(members))]
-        begin = places.closure({root})
+        # Only places with steps or an end tell states apart.
+        useful = [frozenset(p for p in places.closure({k}) if places.steps[p] or p in ends) for k in range(len(places.steps))]
+        reach = [{p: useful[t] for p, steps in enumerate(places.steps) for accepted, t in steps if byte in accepted}
+                 for byte in samples]
+        begin = useful[root]
+        again = begin if anywhere else frozenset()
         states, table = {begin: 0}, []
         for state in (todo := [begin]):
             row = []
-            for byte in samples:
-                reached = {target for place in state for accepted, target in places.steps[place] if byte in accepted}
-                closed = places.closure(reached | begin if anywhere else reached)
+            for targets in reach:
+                closed = again.union(*(targets[p] for p in state if p in targets))
                 if closed not in states:
                     states[closed] = len(states)
                     todo.append(closed)
@@ -183,20 +187,15 @@ class Automaton:
 
 
 class Scanner:
-    """All rules compiled together."""
+    """All rules compiled together, with small automata to find where a match starts."""
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
-
-    @cached_property
-    def _search(self) -> Automaton:
-        return Automaton([(r.pattern, r.any_case) for r in self.rules], anywhere=True)
-
-    @cached_property
-    def _single(self) -> list[tuple[Automaton, Automaton, Automaton | None]]:
-        return [(Automaton([(r.pattern, r.any_case)], anywhere=False, backwards=True),
-                 Automaton([(r.pattern, r.any_case)], anywhere=False),
-                 Automaton([(r.head, r.any_case)], anywhere=False) if r.head else None) for r in self.rules]
+        self._search = Automaton([(r.pattern, r.any_case) for r in rules], anywhere=True)
+        self._single = [
+            (Automaton([(r.pattern, r.any_case)], anywhere=False, backwards=True),
+             Automaton([(r.pattern, r.any_case)], anywhere=False),
+             Automaton([(r.head, r.any_case)], anywhere=False) if r.head else None) for r in rules]
 
     def match_ends(self, text: bytes) -> list[tuple[int, int]]:
         """In one pass over ``text``: each place (exclusive) where a match can end, with the
@@ -231,13 +230,12 @@ class Scanner:
 
 @lru_cache
 def scanner_for(rules: tuple[Rule, ...]) -> Scanner:
-    """The compiled rules, made once in each process."""
+    """The compiled rules, made once; tasks receive the finished automata."""
     return Scanner(rules)
 
 
-def _scan_batches(rules: tuple[Rule, ...]):
+def _scan_batches(scanner: Scanner):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = scanner_for(rules)
         for batch in batches:
             found = []
             for text in batch.column("text"):
@@ -266,7 +264,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     empty table gives an empty one.
     """
     return texts_as_bytes(docs).mapInArrow(
-        _scan_batches(rules), "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>")
+        _scan_batches(scanner_for(rules)), "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
