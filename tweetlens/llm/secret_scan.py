@@ -137,7 +137,8 @@ class Automaton:
         samples = [self.classes.index(k) for k in range(len(members))]
         # Only places with steps or an end tell states apart.
         useful = [frozenset(p for p in places.closure({k}) if places.steps[p] or p in ends) for k in range(len(places.steps))]
-        reach = [{p: useful[t] for p, steps in enumerate(places.steps) for accepted, t in steps if byte in accepted}
+        reach = [{p: frozenset().union(*(useful[t] for accepted, t in steps if byte in accepted))
+                  for p, steps in enumerate(places.steps) if any(byte in accepted for accepted, _ in steps)}
                  for byte in samples]
         begin = useful[root]
         again = begin if anywhere else frozenset()
