@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.plain import components, shingles
-from tweetlens.llm.ngram_join import join_keys, keep_one_of_similar, link_sets, similar_components
+from tweetlens.llm.ngram_join import first_shingles, keep_one_of_similar, link_sets, similar_components
 
 
 def test_components_equal_a_comparison_of_all_pairs(docs):
@@ -31,22 +31,23 @@ def near_copies(spark, n):
 
 def test_a_group_that_needs_several_tiles(spark):
     rows, frame = near_copies(spark, 160)
-    found = {r.doc_id: r.component_id for r in similar_components(frame, tile_sets=32, keys_per_bucket=1000).collect()}
+    found = {r.doc_id: r.component_id for r in similar_components(frame, tile_sets=32, shingles_per_bucket=1000).collect()}
     assert found == components(dict(rows))
 
 
-@pytest.mark.parametrize("size", [1, 2, 5, 17, 128, 130, 160, 161, 200, 240, 241, 500, 5000])
-def test_linking_sets_share_a_key(size):
+@pytest.mark.parametrize("size", [1, 2, 5, 17, 128, 1000])
+def test_linking_sets_share_a_first_shingle(size):
     rng = np.random.default_rng(size)
-    for _ in range(40):
-        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
-        most = len(a) // 5
-        gone = int(rng.integers(0, most + 1))
-        added = int((len(a) - gone) / 0.8 - len(a) + 1e-9)
-        b = np.unique(np.concatenate((rng.permutation(a)[gone:], rng.integers(0, 1 << 63, added, dtype=np.uint64))))
+    for _ in range(200):
+        a = np.arange(size)
+        gone = int(rng.integers(0, size // 5 + 1))
+        added = int((size - gone) / 0.8 - size + 1e-9)
+        b = np.concatenate((rng.permutation(a)[gone:], np.arange(size, size + added)))
         common = len(np.intersect1d(a, b))
         assert 100 * common >= 80 * (len(a) + len(b) - common)
-        assert len(np.intersect1d(join_keys(a), join_keys(b)))
+        place = rng.permutation(size + added)
+        first = [set(x[np.argsort(place[x])][:first_shingles(len(x))]) for x in (a, b)]
+        assert first[0] & first[1]
 
 
 def test_bitmap_bound_loses_no_link():

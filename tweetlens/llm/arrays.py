@@ -1,4 +1,4 @@
-"""NumPy views of Arrow text columns: word hashes, shingle sets and packed integers.
+"""NumPy views of Arrow text columns: word hashes and shingle sets.
 
 Texts are handled as UTF-8 bytes. A word is a run of bytes other than the six ASCII
 white-space characters, with A-Z lower-cased; it is identified by a 64-bit hash.
@@ -147,20 +147,6 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WOR
             yield _combined(words[a:b], b - a) if b > a else words[:0]
 
 
-def pack_integers(values: np.ndarray, width: int) -> bytes:
-    """The ``width`` low bytes of each unsigned value, little-endian."""
-    wide = np.ascontiguousarray(values, dtype="<u8").view(np.uint8).reshape(-1, 8)
-    return wide[:, :width].tobytes()
-
-
-def unpack_integers(packed: bytes, width: int) -> np.ndarray:
-    """Inverse of :func:`pack_integers`."""
-    narrow = np.frombuffer(packed, np.uint8).reshape(-1, width)
-    wide = np.zeros((len(narrow), 8), np.uint8)
-    wide[:, :width] = narrow
-    return wide.reshape(-1).view("<u8")
-
-
 def runs_of_equal(ordered: np.ndarray) -> np.ndarray:
     """Start positions of the runs of equal values in a sorted array."""
     if not len(ordered):

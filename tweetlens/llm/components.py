@@ -2,31 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from tweetlens.llm.tables import staged
 
 
-def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Components of a small edge list: every node that is not the smallest of its
-    component, and that smallest node."""
-    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
-    a, b = ends[:len(a)], ends[len(a):]
-    label = np.arange(len(nodes))
-    while True:
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        while not np.array_equal(jumped := label[label], label):
-            label = jumped
-        if np.array_equal(label, before):
-            break
-    moved = label != np.arange(len(nodes))
-    return nodes[moved], nodes[label[moved]]
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``a`` and ``b``, any order) with the smallest
     node of its component: columns ``node`` and ``component``.

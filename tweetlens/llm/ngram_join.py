@@ -3,13 +3,11 @@
 Two documents link when their sets A and B of five-word shingles satisfy
 ``100 * |A & B| >= 80 * |A | B|``. The join never compares all pairs:
 
-1. *Keys.* Linking sets differ in at most (|A| + |B|) / 9 shingles. For each band of set
-   sizes, the space of hashes is cut into more segments than that, so some segment has the
-   same content in both sets, and a hash of band, segment and content is a key they share.
-   (That the only such segments are empty ones has a chance of
-   less than 1e-12.) Small sets use their smallest hashes as keys instead, of which two
-   linking sets always share one.
-   Only documents that are connected through shared keys can link.
+1. *Keys.* All documents that hold a shingle are counted. In the order of these counts, rarest
+   first, two linking sets have one of their first ``|A| - 0.8 |A| + 1`` shingles in common.
+   Of these, a document's keys are the ones that other documents hold too. Most documents
+   have none, however many passages they share with others. Only documents that are
+   connected through shared keys can link.
 2. *Tiles.* The connected documents, one per distinct set, are ordered by set size and cut
    into tiles. In a tile, each set is compared with the sets in the band of sizes that it
    can link with. Hashed bitmaps come first: every bit that only one set has stands for at
@@ -30,113 +28,164 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tweetlens.llm.arrays import mix, pack_integers, runs_of_equal, shingle_sets, text_bytes, unpack_integers
-from tweetlens.llm.components import connected_components, spanning_stars
+from tweetlens.llm.arrays import row_blocks, runs_of_equal, shingle_sets, text_bytes
+from tweetlens.llm.components import connected_components
 from tweetlens.llm.tables import staged, texts_as_bytes, without_documents
 from tweetlens.session import read_table
 
-SMALL_SET = 160
-BAND_RATIO = 1.5
-KEYS_PER_BUCKET = 4_000_000
-KEY_BYTES = 5
+SHINGLES_PER_BUCKET = 4_000_000
+FREQUENT_SHARE = 0.01
 TILE_SETS = 4096
 SHINGLES_PER_SET = 4096
 COMMON_SETS = 32
 _BITMAP_WORDS = 1 << 22
+_BLOCK_BYTES = 16 << 20
+_U = np.uint64
 
 
-def _first_band(size: int) -> int:
-    """Number of the size band that ``size`` lies in; band k ends at SMALL_SET * 1.5 ** (k + 1)."""
-    band = 0
-    while size > int(SMALL_SET * BAND_RATIO ** (band + 1)):
-        band += 1
-    return band
-
-
-def join_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys of one sorted set. Sets that link have at least one key in common."""
-    n = len(shingles)
-    keys = []
-    if 0 < n <= SMALL_SET:
-        keys.append(shingles[:n - (4 * n + 4) // 5 + 1])
-    band = _first_band(n)
-    while 5 * n >= 4 * (int(SMALL_SET * BAND_RATIO ** band) + 1):
-        largest = int(SMALL_SET * BAND_RATIO ** (band + 1))
-        segments = np.uint64(2 * largest // 9 + 1)
-        segment = (shingles >> np.uint64(32)) * segments >> np.uint64(32)
-        starts = runs_of_equal(segment)
-        content = np.add.reduceat(mix(shingles), starts)
-        keys.append(mix(content ^ mix(segment[starts] + np.uint64((band + 1) << 40))))
-        band += 1
-    return np.concatenate(keys) if keys else shingles
-
-
-def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def first_shingles(size: np.ndarray | int) -> np.ndarray | int:
+    """Of how many of its first shingles, in any fixed order, a set has one in common with each
+    set that it links with."""
+    return size - (4 * size + 4) // 5 + 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The doc_ids and shingle sets of a bounded amount of text at a time."""
     for batch in batches:
-        sizes, digests = [], []
-        for shingles in shingle_sets(*text_bytes(batch.column("text"))):
-            sizes.append(len(shingles))
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+        data, offsets = text_bytes(batch.column("text"))
+        for a, b in row_blocks(offsets, _BLOCK_BYTES):
+            yield batch.column("doc_id")[a:b], list(shingle_sets(data, offsets[a:b + 1]))
+
+
+def _set_batches(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and digest of every set; a block's first row also lists its frequent shingles."""
+    for ids, sets in _blocks(blocks):
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= max(8, FREQUENT_SHARE * len(sets))
+        frequent = list(zip(shingles[often].view(np.int64).tolist(), counts[often].tolist()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
-            names=["doc_id", "n_shingles", "set_digest"])
+            [ids, pa.array([len(x) for x in sets], pa.int64()),
+             pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
+             pa.array([frequent] + [None] * (len(sets) - 1), _FREQUENT)],
+            names=["doc_id", "n_shingles", "set_digest", "frequent"])
+
+
+_FREQUENT = pa.list_(pa.struct([("shingle", pa.int64()), ("documents", pa.int64())]))
+
+
+def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _key_batches(buckets: int):
-    """Per batch and bucket of keys, one row: packed keys, places in ``ids``, and ``ids``.
-    A key that several documents of the batch share is sent once; these documents are
-    reported as ``linked`` pairs straight away."""
+def _shingle_batches(frequent, buckets: int):
+    """Deal all shingles out to ``buckets``: packed low bytes, and which of ``ids`` holds each.
+
+    ``spare`` is how many of a document's first shingles are left if it shares none. Frequent
+    shingles come last in the order, and are not counted. The few documents whose first
+    shingles include some send these along as ``sure`` pairs of key and doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            found = [join_keys(s) for s in shingle_sets(*text_bytes(batch.column("text")))]
-            owner = np.repeat(np.arange(len(ids)), [len(k) for k in found])
-            keys = np.concatenate(found)
-            order = np.argsort(keys, kind="stable")
-            keys, owner = keys[order], owner[order]
-            starts = runs_of_equal(keys)
-            leader = owner[np.repeat(starts, np.diff(np.append(starts, len(keys))))]
-            same = ids[owner] != ids[leader]
-            linked = np.stack(spanning_stars(ids[owner[same]], ids[leader[same]]))
-            keys, owner = keys[starts], owner[starts]
-            bucket = (mix(keys) >> np.uint64(40)) % np.uint64(buckets)
+        known = np.frombuffer(frequent.value, np.uint64)
+        for ids, sets in _blocks(batches):
+            ids = ids.to_numpy(zero_copy_only=False).astype(np.int64)
+            sizes = np.array([len(x) for x in sets])
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
+            often = _is_in(shingles, known)
+            n_often = np.bincount(owner[often], minlength=len(ids))
+            spare = first_shingles(sizes) - sizes + n_often
+            rank = np.arange(often.sum()) - np.repeat(np.cumsum(n_often) - n_often, n_often)
+            sure = np.flatnonzero(often)[rank < spare[owner[often]]]
+            sure = np.stack((shingles[sure].view(np.int64), ids[owner[sure]]))
+            shingles, owner = shingles[~often], owner[~often]
+            bucket = (shingles >> _U(32)) * _U(buckets) >> _U(32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             rows = []
             for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if x < y:
-                    part = np.sort(order[x:y])
-                    used, place = np.unique(owner[part], return_inverse=True)
-                    rows.append((b, pack_integers(keys[part], KEY_BYTES), pack_integers(place, 2 if len(used) < 65536 else 4),
-                                 ids[used].tobytes(), b""))
-            if linked.size:
-                rows.append((int(ids[0]) % buckets, b"", b"", b"", linked.tobytes()))
+                    used, place = np.unique(owner[order[x:y]], return_inverse=True)
+                    rows.append((b, shingles[order[x:y]].astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(),
+                                 ids[used].tobytes(), spare[used].astype(np.int32).tobytes(), b""))
+            if sure.size:
+                rows.append((int(sure[0, 0]) % buckets, b"", b"", b"", b"", sure.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                (pa.int32(), *[pa.binary()] * 4))],
-                names=["bucket", "keys", "places", "ids", "linked"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (pa.int32(), *[pa.binary()] * 5))],
+                names=["bucket", "shingles", "places", "ids", "spare", "sure"])
 
     return run
 
 
-def _connect_bucket(bucket: pa.Table) -> pa.Table:
-    """Documents of one bucket that share a key, as stars around the smallest doc_id."""
-    keys, owners, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
-    for row in bucket.to_pylist():
-        ids = np.frombuffer(row["ids"], np.int64)
-        if row["linked"]:
-            pairs.append(np.frombuffer(row["linked"], np.int64).reshape(2, -1))
-        if len(ids):
-            keys.append(unpack_integers(row["keys"], KEY_BYTES))
-            owners.append(ids[unpack_integers(row["places"], 2 if len(ids) < 65536 else 4).astype(np.int64)])
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    same = np.flatnonzero(keys[1:] == keys[:-1])
-    pairs.append(np.stack((owners[same], owners[same + 1])))
-    a, b = spanning_stars(*np.concatenate(pairs, axis=1))
-    return pa.table({"a": a, "b": b})
+def _count_bucket(buckets: int):
+    """Find the shared shingles of a bucket; send them on by document, with their counts."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        parts = [[np.zeros(0, t)] for t in (np.uint32, np.int64, np.int32)]
+        sure = [np.zeros((2, 0), np.int64)]
+        for row in bucket.to_pylist():
+            place = np.frombuffer(row["places"], np.uint32)
+            parts[0].append(np.frombuffer(row["shingles"], np.uint32))
+            parts[1].append(np.frombuffer(row["ids"], np.int64)[place])
+            parts[2].append(np.frombuffer(row["spare"], np.int32)[place])
+            sure.append(np.frombuffer(row["sure"], np.int64).reshape(2, -1))
+        keys, ids, spare = map(np.concatenate, parts)
+        order = np.argsort(keys, kind="stable")
+        starts = runs_of_equal(keys[order])
+        counts = np.empty(len(keys), np.int64)
+        counts[order] = np.repeat(lengths := np.diff(np.append(starts, len(keys))), lengths)
+        shared = counts > 1
+        number = bucket.column("bucket")[0].as_py()
+        sure = np.concatenate(sure, axis=1)
+        keys = np.concatenate((keys[shared].astype(np.int64) | number << 32, sure[0]))
+        ids = np.concatenate((ids[shared], sure[1]))
+        spare = np.concatenate((spare[shared], np.zeros(sure.shape[1], np.int32)))
+        counts = np.concatenate((counts[shared], np.zeros(sure.shape[1], np.int64)))
+        order = np.lexsort((ids, ids % buckets))
+        cuts = np.searchsorted((ids % buckets)[order], np.arange(buckets + 1))
+        rows = [(b, *(x[order[i:j]].tobytes() for x in (keys, ids, spare, counts)))
+                for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int32(), *[pa.binary()] * 4))],
+                        names=["bucket", "keys", "ids", "spare", "counts"])
+
+    return run
+
+
+def _choose_keys(bucket: pa.Table) -> pa.Table:
+    """Of each document's shared shingles, those among its first; a count of 0 marks sure ones."""
+    keys, ids, spare, counts = (
+        np.concatenate([np.frombuffer(x, t) for x in bucket.column(c).to_pylist()])
+        for c, t in (("keys", np.int64), ("ids", np.int64), ("spare", np.int32), ("counts", np.int64)))
+    sure = counts == 0
+    order = np.lexsort((keys, counts, ids))
+    order = order[~sure[order]]
+    starts = runs_of_equal(ids[order])
+    lengths = np.diff(np.append(starts, len(order)))
+    rank = np.arange(len(order)) - np.repeat(starts, lengths)
+    chosen = np.concatenate((order[rank < spare[order] + np.repeat(lengths, lengths)], np.flatnonzero(sure)))
+    return pa.table({"key": keys[chosen], "doc_id": ids[chosen]})
+
+
+def _candidate_clusters(texts: DataFrame, sets: DataFrame, shingles_per_bucket: int) -> DataFrame:
+    """Documents that are connected through shared keys: ``node`` and ``component``."""
+    context = texts.sparkSession.sparkContext
+    total = sets.agg(F.sum("n_shingles"), F.count("*")).first()
+    # Fewer than mean set size / FREQUENT_SHARE shingles can be in so many documents.
+    frequent = (
+        sets.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.documents").alias("documents"))
+        .where(F.col("documents") >= max(8, FREQUENT_SHARE * total[1])).select("shingle").collect()
+    )
+    frequent = context.broadcast(np.sort(np.array([r[0] for r in frequent], np.int64).view(np.uint64)).tobytes())
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                  (total[0] or 0) // shingles_per_bucket + 1)
+    keys = staged(
+        texts.mapInArrow(_shingle_batches(frequent, buckets),
+                         "bucket int, shingles binary, places binary, ids binary, spare binary, sure binary")
+        .groupBy("bucket").applyInArrow(
+            _count_bucket(buckets), "bucket int, keys binary, ids binary, spare binary, counts binary")
+        .groupBy("bucket").applyInArrow(_choose_keys, "key bigint, doc_id bigint"), "keys")
+    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
+    return connected_components(keys.join(leaders, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
 
 
 def _bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
@@ -230,7 +279,7 @@ def _verified_links(docs: DataFrame, members: DataFrame, tile_sets: int) -> Data
     return links.union(_tile_links(docs, again))
 
 
-def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, shingles_per_bucket: int = SHINGLES_PER_BUCKET) -> DataFrame:
     """Connect documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
 
     Reads ``doc_id`` and ``text``; other columns may have any name. Returns one row per
@@ -243,16 +292,11 @@ def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, keys_per_buc
     only belong to the component of an equal set. An empty table gives an empty one.
     """
     rows = texts_as_bytes(docs)
-    sets = staged(rows.mapInArrow(_set_batches, "doc_id bigint, n_shingles bigint, set_digest binary"), "sets")
+    sets = staged(rows.mapInArrow(
+        _set_batches, "doc_id bigint, n_shingles bigint, set_digest binary, "
+                      "frequent array<struct<shingle:bigint,documents:bigint>>"), "sets")
     texts = rows.where("doc_id is not null")
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, int(total // (2 * keys_per_bucket)) + 1)
-    shared = (
-        texts.mapInArrow(_key_batches(buckets), "bucket int, keys binary, places binary, ids binary, linked binary")
-        .groupBy("bucket").applyInArrow(_connect_bucket, "a bigint, b bigint")
-    )
-    clusters = connected_components(staged(shared, "shared")).withColumnRenamed("component", "cluster")
+    clusters = _candidate_clusters(texts, sets, shingles_per_bucket).withColumnRenamed("component", "cluster")
     # One document per distinct set speaks for its copies.
     speakers = sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
