@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tweetlens.llm.arrays import WHITE_SPACE
-from tweetlens.llm.tables import staged, texts_as_bytes
+from tweetlens.llm.tables import maybe_in, staged, texts_as_bytes
 from tweetlens.session import read_table
 
 LEAST_CHARS = 40
@@ -163,7 +163,11 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     """
     texts = texts_as_bytes(docs)
     drops = staged(shared_lines(docs, least_chars, least_documents, filter_bits), "drops")
-    both = texts.alias("t").join(drops.alias("d"), F.expr("t.doc_id <=> d.doc_id"), "left").select("t.doc_id", "text", "lines")
+    # Texts without a shared line, which are most, need no join.
+    suspect = maybe_in(texts["doc_id"], drops)
+    both = texts.where(~suspect).withColumn("lines", F.lit(None).cast("array<binary>")).union(
+        texts.where(suspect).alias("t").join(drops.alias("d"), F.expr("t.doc_id <=> d.doc_id"), "left")
+        .select("t.doc_id", "text", "lines"))
     return both.mapInArrow(_drop_lines, "doc_id bigint, text binary, n_lines bigint, n_dropped bigint").select(
         "doc_id", F.col("text").cast("string").alias("text"), "n_lines", "n_dropped")
 

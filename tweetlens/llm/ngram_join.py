@@ -30,16 +30,16 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tweetlens.llm.arrays import row_blocks, runs_of_equal, shingle_sets, text_bytes
 from tweetlens.llm.components import connected_components
-from tweetlens.llm.tables import staged, texts_as_bytes, without_documents
+from tweetlens.llm.tables import maybe_in, staged, texts_as_bytes, without_documents
 from tweetlens.session import read_table
 
-SHINGLES_PER_BUCKET = 4_000_000
+SHINGLES_PER_BUCKET = 1_500_000
 FREQUENT_SHARE = 0.01
 TILE_SETS = 4096
 SHINGLES_PER_SET = 4096
 COMMON_SETS = 32
 _BITMAP_WORDS = 1 << 22
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _U = np.uint64
 
 
@@ -238,7 +238,8 @@ def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
 
 def _tile_links(docs: DataFrame, tiles: DataFrame) -> DataFrame:
     """Compare the texts of ``docs`` as ``tiles`` (doc_id, part, cluster, tile) deals them out."""
-    dealt = docs.join(tiles, "doc_id").select("cluster", "tile", "doc_id", "part", "text")
+    tiles = staged(tiles, "tiles")
+    dealt = docs.where(maybe_in(docs["doc_id"], tiles)).join(tiles, "doc_id").select("cluster", "tile", "doc_id", "part", "text")
     return staged(dealt.groupBy("cluster", "tile").applyInPandas(_link_tile, "a bigint, b bigint"), "links")
 
 

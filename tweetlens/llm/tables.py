@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tweetlens.session import scratch_path
 
+_MAP_BITS = 1 << 26
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
@@ -27,13 +31,39 @@ def texts_as_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def maybe_in(doc_id: Column, ids: DataFrame) -> Column:
+    """A condition that holds for every doc_id in ``ids`` and for few others.
+
+    It lets most rows skip a join with ``ids``, so that their texts are not shuffled. The ids
+    set bits in a map of a fixed size, so many millions of them make the condition hold more
+    often but cost no more memory.
+    """
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(_MAP_BITS))
+
+    words = ids.select(place(ids["doc_id"]).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")).toArrow()
+    bits = np.zeros(_MAP_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        where = places.to_numpy()
+        return pd.Series((shared.value[where >> 6] >> (where & 63) & 1).astype(bool))
+
+    return is_set(place(doc_id))
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``dropped``, with all their columns.
 
     ``repeated`` lists doc_ids that several rows share; of such rows one stays. It is
     read first, and when it is empty, as it should be, no row is compared for it.
     """
-    kept = docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    suspect = maybe_in(docs["doc_id"], dropped)
+    kept = docs.where(~suspect).union(
+        docs.where(suspect).join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns))
     if repeated is None or repeated.isEmpty():
         return kept
     once = kept.join(repeated.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
