@@ -113,7 +113,7 @@ def _request_batches(order: int, buckets: int):
                               _pack(np.diff(short[x:y], prepend=_U(0)), 5 if k > 1 else 8), _pack(counts[x:y], 4))
                              for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 2))],
+                        [pa.array(c, t) for c, t in zip(zip(*parts) if parts else [[]] * 5, (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 2))],
                         names=["bucket", "chunk", "size", "keys", "counts"])
 
     return run
