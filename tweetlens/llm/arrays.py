@@ -1,4 +1,4 @@
-"""NumPy views of Arrow text columns: word hashes and shingle sets.
+"""NumPy views of Arrow text columns: word hashes, shingle sets and packed integers.
 
 Texts are handled as UTF-8 bytes. A word is a run of bytes other than the six ASCII
 white-space characters, with A-Z lower-cased; it is identified by a 64-bit hash.
@@ -147,6 +147,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WOR
             yield _combined(words[a:b], b - a) if b > a else words[:0]
 
 
+def pack_integers(values: np.ndarray, width: int = 8) -> bytes:
+    """Compress integers by their byte planes; small numbers take little room."""
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unpack_integers(packed: bytes, count: int, width: int = 8) -> np.ndarray:
+    out = np.zeros((count, 8), np.uint8)
+    if count:
+        planes = pa.decompress(packed, count * width, "zstd", asbytes=True)
+        out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+    return out.reshape(-1).view("<u8")
+
+
 def runs_of_equal(ordered: np.ndarray) -> np.ndarray:
     """Start positions of the runs of equal values in a sorted array."""
     if not len(ordered):

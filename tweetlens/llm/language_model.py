@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tweetlens.llm.arrays import mix, row_blocks, text_bytes, word_hashes
+from tweetlens.llm.arrays import mix, pack_integers, row_blocks, text_bytes, unpack_integers, word_hashes
 from tweetlens.llm.tables import staged
 from tweetlens.session import read_table
 
 ORDER = 2
-PRIOR = 4.0
+PRIOR = 16.0
 NGRAMS_PER_BUCKET = 4_000_000
 _CHUNK_BYTES = 8 << 20
 _PASS_TOKENS = 400_000
@@ -37,20 +37,6 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _U = np.uint64
 
 
-def _pack(values: np.ndarray, width: int = 8) -> bytes:
-    """Compress integers by their byte planes; small numbers take little room."""
-    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
-
-
-def _unpack(packed: bytes, count: int, width: int = 8) -> np.ndarray:
-    out = np.zeros((count, 8), np.uint8)
-    if count:
-        planes = pa.decompress(packed, count * width, "zstd", asbytes=True)
-        out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
-    return out.reshape(-1).view("<u8")
-
-
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk of whole texts: their ids, roles, lengths, and all their tokens."""
     number = TaskContext.get().partitionId() << 32
@@ -64,7 +50,7 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [pa.array([number], pa.int64()), pa.array([batch.column("doc_id")[rows].to_pylist()], pa.list_(pa.int64())),
                  pa.array([batch.column("learn")[rows].to_pylist()], pa.list_(pa.bool_())),
                  pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())),
-                 pa.array([vocabulary.tobytes()]), pa.array([_pack(tokens, 4)])],
+                 pa.array([vocabulary.tobytes()]), pa.array([pack_integers(tokens, 4)])],
                 names=["chunk", "doc_ids", "learn", "sizes", "vocabulary", "tokens"])
             number += 1
 
@@ -75,7 +61,7 @@ class _Chunk:
     def __init__(self, row: dict, order: int):
         self.sizes = np.array(row["sizes"], np.int64)
         self.tokens = np.frombuffer(row["vocabulary"], np.uint64)[
-            _unpack(row["tokens"], int(self.sizes.sum()), 4).astype(np.int64)]
+            unpack_integers(row["tokens"], int(self.sizes.sum()), 4).astype(np.int64)]
         self.learn = np.repeat(np.array(row["learn"], bool), self.sizes)
         place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         # For n-grams of each length: distinct hashes, where each ends, and which one ends at a
@@ -110,7 +96,7 @@ def _request_batches(order: int, buckets: int):
                     short = (keys * _U(buckets)) >> _U(24) if k > 1 else keys
                     cuts = _buckets_of(keys, buckets)
                     parts = [(k * buckets + b, row["chunk"], int(y - x),
-                              _pack(np.diff(short[x:y], prepend=_U(0)), 5 if k > 1 else 8), _pack(counts[x:y], 4))
+                              pack_integers(np.diff(short[x:y], prepend=_U(0)), 5 if k > 1 else 8), pack_integers(counts[x:y], 4))
                              for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if x < y]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*parts) if parts else [[]] * 5, (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 2))],
@@ -126,8 +112,8 @@ def _answer(buckets: int):
         rows = requests.to_pylist()
         bucket = rows[0]["bucket"]
         width = 8 if bucket < 2 * buckets else 5
-        keys = np.concatenate([np.cumsum(_unpack(r["keys"], r["size"], width), dtype=np.uint64) for r in rows])
-        counts = np.concatenate([_unpack(r["counts"], r["size"], 4) for r in rows])
+        keys = np.concatenate([np.cumsum(unpack_integers(r["keys"], r["size"], width), dtype=np.uint64) for r in rows])
+        counts = np.concatenate([unpack_integers(r["counts"], r["size"], 4) for r in rows])
         distinct, which = np.unique(keys, return_inverse=True)
         totals = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
         answers = np.split(totals[which], np.cumsum([r["size"] for r in rows])[:-1])
@@ -136,7 +122,7 @@ def _answer(buckets: int):
             "chunk": pa.array([r["chunk"] for r in rows] + [-1], pa.int64()),
             "size": pa.array([r["size"] for r in rows] + [int((totals > 0).sum())], pa.int64()),
             "total": pa.array([0] * len(rows) + [int(totals.sum())], pa.int64()),
-            "totals": pa.array([_pack(a) for a in answers] + [None], pa.binary()),
+            "totals": pa.array([pack_integers(a) for a in answers] + [None], pa.binary()),
         })
 
     return run
@@ -198,7 +184,7 @@ def _score_chunk(order: int, buckets: int, prior: float, tokens_in_all: int, dis
         row = chunks.to_pylist()[0]
         chunk = _Chunk(row, order)
         given = sorted(answers.to_pylist(), key=lambda a: a["bucket"])
-        counts = [np.concatenate([_unpack(a["totals"], a["size"]) for a in given if a["bucket"] // buckets == k]
+        counts = [np.concatenate([unpack_integers(a["totals"], a["size"]) for a in given if a["bucket"] // buckets == k]
                                  or [np.zeros(0, np.uint64)]).astype(np.int64) for k in range(1, order + 1)]
         base = (counts[0] + 1) / (tokens_in_all + distinct_in_all + 1)
         ends = np.cumsum(chunk.sizes)

@@ -28,12 +28,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tweetlens.llm.arrays import row_blocks, runs_of_equal, shingle_sets, text_bytes
+from tweetlens.llm.arrays import pack_integers, row_blocks, runs_of_equal, shingle_sets, text_bytes, unpack_integers
 from tweetlens.llm.components import connected_components
 from tweetlens.llm.tables import maybe_in, staged, texts_as_bytes, without_documents
 from tweetlens.session import read_table
 
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = 3_000_000
 FREQUENT_SHARE = 0.01
 TILE_SETS = 4096
 SHINGLES_PER_SET = 4096
@@ -79,22 +79,29 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _shingle_batches(frequent, buckets: int):
-    """Deal all shingles out to ``buckets``: packed low bytes, and which of ``ids`` holds each.
+def _spare(sizes: np.ndarray, n_often: np.ndarray) -> np.ndarray:
+    """How many of a document's first shingles are frequent, if all others come in only one
+    document. Below zero, as many others could be shared without being among the first."""
+    return first_shingles(sizes) - sizes + n_often
+
 
-    ``spare`` is how many of a document's first shingles are left if it shares none. Frequent
-    shingles come last in the order, and are not counted. The few documents whose first
+def _shingle_batches(frequent, buckets: int):
+    """Deal all shingles out to ``buckets``: their low bytes, which of ``ids`` holds each, and
+    the sizes of these documents' sets, with how many frequent shingles are among them. Frequent
+    shingles come last in the order and are not counted. The few documents whose first
     shingles include some send these along as ``sure`` pairs of key and doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(frequent.value, np.uint64)
         for ids, sets in _blocks(batches):
             ids = ids.to_numpy(zero_copy_only=False).astype(np.int64)
+            order = np.argsort(ids, kind="stable")
+            ids, sets = ids[order], [sets[i] for i in order]
             sizes = np.array([len(x) for x in sets])
             shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
             often = _is_in(shingles, known)
             n_often = np.bincount(owner[often], minlength=len(ids))
-            spare = first_shingles(sizes) - sizes + n_often
+            spare = _spare(sizes, n_often)
             rank = np.arange(often.sum()) - np.repeat(np.cumsum(n_often) - n_often, n_often)
             sure = np.flatnonzero(often)[rank < spare[owner[often]]]
             sure = np.stack((shingles[sure].view(np.int64), ids[owner[sure]]))
@@ -106,13 +113,15 @@ def _shingle_batches(frequent, buckets: int):
             for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if x < y:
                     used, place = np.unique(owner[order[x:y]], return_inverse=True)
-                    rows.append((b, shingles[order[x:y]].astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(),
-                                 ids[used].tobytes(), spare[used].astype(np.int32).tobytes(), b""))
+                    rows.append((b, int(y - x), len(used), shingles[order[x:y]].astype(np.uint32).tobytes(),
+                                 pack_integers(np.diff(place, prepend=0), 4), pack_integers(np.diff(ids[used], prepend=0)),
+                                 pack_integers(sizes[used], 4), pack_integers(n_often[used], 4), b""))
             if sure.size:
-                rows.append((int(sure[0, 0]) % buckets, b"", b"", b"", b"", sure.tobytes()))
+                rows.append((int(sure[0, 0]) % buckets, 0, 0, *[b""] * 5, sure.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (pa.int32(), *[pa.binary()] * 5))],
-                names=["bucket", "shingles", "places", "ids", "spare", "sure"])
+                [pa.array(c, t) for c, t in zip(
+                    zip(*rows) if rows else [[]] * 9, (*[pa.int32()] * 3, *[pa.binary()] * 6))],
+                names=["bucket", "n_shingles", "n_ids", "shingles", "places", "ids", "sizes", "often", "sure"])
 
     return run
 
@@ -121,13 +130,15 @@ def _count_bucket(buckets: int):
     """Find the shared shingles of a bucket; send them on by document, with their counts."""
 
     def run(bucket: pa.Table) -> pa.Table:
-        parts = [[np.zeros(0, t)] for t in (np.uint32, np.int64, np.int32)]
+        parts = [[np.zeros(0, t)] for t in (np.uint32, np.int64, np.int64)]
         sure = [np.zeros((2, 0), np.int64)]
         for row in bucket.to_pylist():
-            place = np.frombuffer(row["places"], np.uint32)
+            n = row["n_ids"]
+            place = np.cumsum(unpack_integers(row["places"], row["n_shingles"], 4).astype(np.int32), dtype=np.int64)
             parts[0].append(np.frombuffer(row["shingles"], np.uint32))
-            parts[1].append(np.frombuffer(row["ids"], np.int64)[place])
-            parts[2].append(np.frombuffer(row["spare"], np.int32)[place])
+            parts[1].append(np.cumsum(unpack_integers(row["ids"], n).view(np.int64))[place])
+            parts[2].append(_spare(unpack_integers(row["sizes"], n, 4).view(np.int64),
+                                   unpack_integers(row["often"], n, 4).view(np.int64))[place])
             sure.append(np.frombuffer(row["sure"], np.int64).reshape(2, -1))
         keys, ids, spare = map(np.concatenate, parts)
         order = np.argsort(keys, kind="stable")
@@ -139,23 +150,26 @@ def _count_bucket(buckets: int):
         sure = np.concatenate(sure, axis=1)
         keys = np.concatenate((keys[shared].astype(np.int64) | number << 32, sure[0]))
         ids = np.concatenate((ids[shared], sure[1]))
-        spare = np.concatenate((spare[shared], np.zeros(sure.shape[1], np.int32)))
+        spare = np.concatenate((spare[shared], np.zeros(sure.shape[1], np.int64)))
         counts = np.concatenate((counts[shared], np.zeros(sure.shape[1], np.int64)))
         order = np.lexsort((ids, ids % buckets))
         cuts = np.searchsorted((ids % buckets)[order], np.arange(buckets + 1))
-        rows = [(b, *(x[order[i:j]].tobytes() for x in (keys, ids, spare, counts)))
+        rows = [(b, int(j - i), pack_integers(keys[order[i:j]]), pack_integers(np.diff(ids[order[i:j]], prepend=0)),
+                 pack_integers(spare[order[i:j]]), pack_integers(counts[order[i:j]]))
                 for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int32(), *[pa.binary()] * 4))],
-                        names=["bucket", "keys", "ids", "spare", "counts"])
+        return pa.table([pa.array(c, t) for c, t in zip(
+            zip(*rows) if rows else [[]] * 6, (pa.int32(), pa.int32(), *[pa.binary()] * 4))],
+            names=["bucket", "n", "keys", "ids", "spare", "counts"])
 
     return run
 
 
 def _choose_keys(bucket: pa.Table) -> pa.Table:
     """Of each document's shared shingles, those among its first; a count of 0 marks sure ones."""
-    keys, ids, spare, counts = (
-        np.concatenate([np.frombuffer(x, t) for x in bucket.column(c).to_pylist()])
-        for c, t in (("keys", np.int64), ("ids", np.int64), ("spare", np.int32), ("counts", np.int64)))
+    rows = bucket.to_pylist()
+    keys, spare, counts = (np.concatenate([unpack_integers(r[c], r["n"]).view(np.int64) for r in rows])
+                           for c in ("keys", "spare", "counts"))
+    ids = np.concatenate([np.cumsum(unpack_integers(r["ids"], r["n"]).view(np.int64)) for r in rows])
     sure = counts == 0
     order = np.lexsort((keys, counts, ids))
     order = order[~sure[order]]
@@ -180,9 +194,10 @@ def _candidate_clusters(texts: DataFrame, sets: DataFrame, shingles_per_bucket:
                   (total[0] or 0) // shingles_per_bucket + 1)
     keys = staged(
         texts.mapInArrow(_shingle_batches(frequent, buckets),
-                         "bucket int, shingles binary, places binary, ids binary, spare binary, sure binary")
+                         "bucket int, n_shingles int, n_ids int, shingles binary, places binary, ids binary, "
+                         "sizes binary, often binary, sure binary")
         .groupBy("bucket").applyInArrow(
-            _count_bucket(buckets), "bucket int, keys binary, ids binary, spare binary, counts binary")
+            _count_bucket(buckets), "bucket int, n int, keys binary, ids binary, spare binary, counts binary")
         .groupBy("bucket").applyInArrow(_choose_keys, "key bigint, doc_id bigint"), "keys")
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
     return connected_components(keys.join(leaders, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
