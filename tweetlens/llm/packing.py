@@ -11,6 +11,7 @@ memory, and windows never span groups.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,36 +25,56 @@ from tweetlens.session import read_table
 
 WINDOW = 4096
 END_ID = 2
-GROUP_TOKENS = 8 << 20
+GROUP_TOKENS = 2 << 20
 TOKENIZER = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED = 300_000
+_PLAIN = re.compile("[!-&(-~À-ÖØ-öø-įı-ɏ]+")
+_PARTS = re.compile("[a-zß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+|[0-9]|[^a-z0-9ß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+")
+# Byte-level tokenizers write the bytes that have no visible Latin-1 character as the
+# characters from U+0100 on, in order.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_VISIBLE = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 
 class WordTokenizer:
-    """Token ids for a tokenizer that drops white space and never joins across it.
+    """Token ids for a tokenizer that drops white space, ignores case, and treats runs of
+    letters, single digits and runs of other characters apart.
 
-    Such a tokenizer gives a text the ids of its words, one word after the other, so each
-    distinct word is encoded once and remembered.
+    Such a tokenizer gives a text the ids of its words, one after the other, so each distinct
+    word is encoded once and remembered. Words of ASCII and accented Latin letters need no
+    normalisation: their parts go straight to the tokenizer's model. Words with an apostrophe,
+    which can hold a contraction, or with a special token take the whole way.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        """Ids of one part, whose bytes the model reads as visible characters."""
+        visible = part if part.isascii() else part.encode().decode("latin-1").translate(_VISIBLE)
+        ids = np.array([t.id for t in self.model.tokenize(visible)], "<u4").tobytes()
+        self.parts[part] = ids
+        return ids
+
+    def _word(self, raw: bytes) -> bytes:
+        word = raw.decode("utf-8", "replace")
+        if _PLAIN.fullmatch(word) and "<|" not in word:
+            known = self.parts
+            return b"".join([known.get(p) or self._part(p) for p in _PARTS.findall(word.lower())])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            encoded = self.tokenizer.encode_batch(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-            return b"".join([known[w] for w in words])
+        words, known = text.split(), self.words
+        if len(known) + len(self.parts) > _REMEMBERED:
+            known.clear()
+            self.parts.clear()
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
+        return b"".join([known[w] for w in words])
 
 
 class OpenWindows:
