@@ -78,6 +78,12 @@ def precision_recall_f1(df: DataFrame, pred_col: str, label_col: str, group_cols
     return with_precision_recall_f1(counts).select(*group_cols, "precision", "recall", "f1")
 
 
+def with_all_names(counts: DataFrame, column: str, names: list[str]) -> DataFrame:
+    """``counts`` with a row of zeros for each of ``names`` that ``column`` lacks."""
+    every = counts.sparkSession.createDataFrame([(n,) for n in names], f"{column} string")
+    return every.join(counts, column, "left").na.fill(0)
+
+
 def agreement(df: DataFrame, pairs) -> DataFrame:
     """For each (name, left column, right column): rows where both are set, and how many agree."""
     stacked = None
@@ -88,9 +94,10 @@ def agreement(df: DataFrame, pairs) -> DataFrame:
             (F.col(left) == F.col(right)),
         ).toDF("pair", "both", "same")
         stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.groupBy("pair").agg(
+        F.count_if("both").alias("rows"), F.count_if(F.col("same")).alias("agree"))
     return (
-        stacked.groupBy("pair")
-        .agg(F.count_if("both").alias("rows"), F.count_if(F.col("same")).alias("agree"))
+        with_all_names(counts, "pair", [name for name, _, _ in pairs])
         .withColumn("agree_rate", ratio(F.col("agree"), F.col("rows")))
     )
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_LITERAL = r"^-?[0-9]+$"
-ZERO_LITERAL = r"^-?0+$"
-ONE_LITERAL = r"^0*1$"
+INTEGER_LITERAL = r"\A-?[0-9]+\z"
+ZERO_LITERAL = r"\A-?0+\z"
+ONE_LITERAL = r"\A0*1\z"
 
 
 def is_integer_literal(value: Column) -> Column:

@@ -63,7 +63,7 @@ def write_csv_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, data_dir, "write_csv_stream")
     rows = drop_empty(feed_stream(spark, data_dir)).select("received_at", "track", "value")
     runner.append_to_csv(rows, f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.format("csv").options(**runner.CSV_OPTIONS).option("header", "false").schema(
+    return spark.read.format("csv").options(**runner.HEADERLESS_OPTIONS).schema(
         FEED_CSV_SCHEMA).load(f"{folder}/out")
 
 
@@ -155,9 +155,9 @@ def neighbour_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                            tables_dir(spark, data_dir))
 
 
-def score_tweet_stream_job(spark: SparkSession, data_dir: str, run_seconds: float | None = 300) -> DataFrame:
+def score_tweet_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty feed line with its LR, RF and KNN classes and batch time stamp."""
     folder = run_folder(spark, data_dir, "score_tweet_stream")
     return score_feed_to_csv(spark, feed_stream(spark, data_dir), models_for(spark, data_dir),
                              neighbour_corpus(spark, data_dir), f"{folder}/out",
-                             f"{folder}/checkpoint", f"{folder}/compacted", run_seconds)
+                             f"{folder}/checkpoint", f"{folder}/compacted-{uuid.uuid4().hex[:8]}")

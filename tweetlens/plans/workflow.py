@@ -101,15 +101,20 @@ def score_feed_to_csv(spark: SparkSession, lines: DataFrame, models: ModelSet, c
                       output: str, checkpoint: str, compacted: str, run_seconds: float | None = 300,
                       trigger: str = "availableNow", mode: str = "errorifexists",
                       search: str = "exact") -> DataFrame:
-    """Score a stream of lines until the input ends or ``run_seconds`` pass; stop; compact.
+    """Score a stream of lines until the input ends; stop; compact.
+
+    With another ``trigger`` than 'availableNow', such as '5 seconds', the stream stays open for
+    ``run_seconds``. What had arrived by then and is not yet scored is scored afterwards.
 
     ``search`` picks the neighbour search per batch: 'exact' or 'approx'.
     """
     prepared = PreparedCorpus(corpus)
-    query = start_scoring(spark, drop_empty(lines.select("value")), models, prepared, output,
-                          checkpoint, trigger, search=search)
+    lines = drop_empty(lines.select("value"))
     try:
-        runner.await_end(query, run_seconds)
+        if trigger != "availableNow":
+            runner.await_end(start_scoring(spark, lines, models, prepared, output, checkpoint,
+                                           trigger, search=search), run_seconds)
+        runner.await_end(start_scoring(spark, lines, models, prepared, output, checkpoint, search=search))
     finally:
         prepared.release()
     return compact_csv(spark, output, compacted, OUTPUT_SCHEMA, 1, mode, columns=OUTPUT_COLUMNS)
@@ -127,7 +132,8 @@ def feed_lines(spark: SparkSession, source: str, source_format: str = "text",
 
 def train_then_stream(spark: SparkSession, export_csv: str, model_folder: str, source: str,
                       output_folder: str, checkpoint: str, run_seconds: float | None = 300,
-                      source_format: str = "text", mode: str = "errorifexists") -> DataFrame:
+                      source_format: str = "text", mode: str = "errorifexists",
+                      trigger: str = "availableNow") -> DataFrame:
     """Get the models, report hold-out metrics, stream-score the feed, stop, compact.
 
     Returns the compacted prediction log. The stream's output folder and checkpoint are
@@ -141,7 +147,7 @@ def train_then_stream(spark: SparkSession, export_csv: str, model_folder: str, s
     corpus = neighbour_table(spark, models, cleaned, f"{output_folder}/tables")
     compacted = f"{output_folder}/compacted/{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     return score_feed_to_csv(spark, feed_lines(spark, source, source_format), models, corpus,
-                             f"{output_folder}/stream", checkpoint, compacted, run_seconds, mode=mode)
+                             f"{output_folder}/stream", checkpoint, compacted, run_seconds, trigger, mode)
 
 
 def score_feed_with_restart(spark: SparkSession, source: str, models: ModelSet, corpus: DataFrame,

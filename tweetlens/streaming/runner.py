@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetlens.session import child_names, commit_folder
-from tweetlens.sources.csv import CSV_OPTIONS
+from tweetlens.sources.csv import HEADERLESS_OPTIONS
 
 
 def _start(writer, trigger: str, run_seconds: float | None) -> StreamingQuery:
@@ -50,15 +50,15 @@ def append_to_parquet(stream: DataFrame, output: str, checkpoint: str,
     """Append every row of ``stream`` to Parquet files in ``output``."""
     writer = stream.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint).option("path", output)
-    await_end(_start(writer, trigger, run_seconds), run_seconds)
+    await_end(_start(writer, trigger, run_seconds), None if trigger == "availableNow" else run_seconds)
 
 
 def append_to_csv(stream: DataFrame, output: str, checkpoint: str,
                   trigger: str = "availableNow", run_seconds: float | None = None) -> None:
     """Append every row of ``stream`` as headerless CSV in ``output``, text not trimmed."""
-    writer = stream.writeStream.format("csv").outputMode("append").options(**CSV_OPTIONS).option(
-        "header", "false").option("checkpointLocation", checkpoint).option("path", output)
-    await_end(_start(writer, trigger, run_seconds), run_seconds)
+    writer = stream.writeStream.format("csv").outputMode("append").options(
+        **HEADERLESS_OPTIONS).option("checkpointLocation", checkpoint).option("path", output)
+    await_end(_start(writer, trigger, run_seconds), None if trigger == "availableNow" else run_seconds)
 
 
 def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
@@ -72,7 +72,7 @@ def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
-    await_end(_start(writer, trigger, run_seconds), run_seconds)
+    await_end(_start(writer, trigger, run_seconds), None if trigger == "availableNow" else run_seconds)
 
 
 # A changelog is folded into a snapshot once this many batches follow the last one.
