@@ -67,13 +67,16 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndarray:
 
 
 def _pair_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """A tree on two features: one split on the first, then one on the second in each half."""
-    _, place = _best_cut(gradient.sum(axis=1), weight.sum(axis=1))
-    out = np.empty(gradient.shape)
-    for part in (slice(0, place), slice(place, None)):
-        if out[part].size:
+    """A tree on two features: one split on the first, then one on the second in each half.
+    All first splits are tried, as an interaction may only show after the second."""
+    best, chosen = -1.0, np.zeros(gradient.shape)
+    for place in range(1, len(gradient)):
+        out = np.empty(gradient.shape)
+        for part in (slice(0, place), slice(place, None)):
             out[part] = _tree(gradient[part].sum(axis=0), weight[part].sum(axis=0), 2)
-    return out
+        if (gain := (gradient * out).sum()) > best:
+            best, chosen = gain, out
+    return chosen
 
 
 def fit(features: np.ndarray, labels: np.ndarray, bins: int = 32, leaves: int = 3, rounds: int = 200,
