@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,8 +56,8 @@ class WordTokenizer:
     def _part(self, part: str) -> bytes:
         """Ids of one part, whose bytes the model reads as visible characters."""
         visible = part if part.isascii() else part.encode().decode("latin-1").translate(_VISIBLE)
-        ids = np.array([t.id for t in self.model.tokenize(visible)], "<u4").tobytes()
-        self.parts[part] = ids
+        found = [t.id for t in self.model.tokenize(visible)]
+        self.parts[part] = ids = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def _word(self, raw: bytes) -> bytes:
