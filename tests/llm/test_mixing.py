@@ -42,3 +42,12 @@ def test_rows_are_repeated_with_their_columns(docs, odd_docs, no_docs):
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in docs.collect()}
     assert repeat_to_weights(odd_docs).count() >= 8
     assert mix_sources(no_docs, most_passes=2.0).count() == repeat_to_weights(no_docs).count() == 0
+
+
+def test_rows_are_repeated_as_often_as_they_are_drawn(spark):
+    rows = spark.range(5000).selectExpr(
+        "id as doc_id", "repeat('w ', int(id % 7)) as text", "if(id % 10 < 7, 'large', if(id % 10 < 9, 'small', null)) as source",
+        "id as key", "id as last")
+    drawn = {r.doc_id: r["count"] for r in mix_sources(rows, most_passes=2.0).groupBy("doc_id").count().collect()}
+    mixed = {r.doc_id: r["count"] for r in repeat_to_weights(rows).groupBy("doc_id").count().collect()}
+    assert mixed == drawn and set(mixed.values()) == {1, 2}

@@ -13,7 +13,7 @@ block, and only these sums are accumulated along a source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tweetlens.llm.tables import staged
 from tweetlens.session import read_table
@@ -81,6 +81,23 @@ def source_plan(tokens: DataFrame, target_entropy: float | None = None, most_pas
                          F.round(weight * tokens_in_all).cast("bigint").alias("quota"))
 
 
+def _source_key(source: Column) -> Column:
+    """``source`` as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _block(doc_id: Column, documents: Column, block_documents: int) -> Column:
+    """The block of a document in a source of so many ``documents``."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("block")), F.ceil(documents / block_documents))
+
+
+def _turn(number: Column, block: Column, doc_id: Column) -> Column:
+    """A value that sorts the draws of a source as :func:`mix_sources` makes them: by pass,
+    then by the random order of blocks, then by that of documents."""
+    return F.struct(number.alias("pass"), F.xxhash64(block, number).alias("block_order"), block.alias("block"),
+                    F.xxhash64(doc_id, number).alias("order"), doc_id.alias("doc_id"))
+
+
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, most_passes: float | None = None,
                 budget: int | None = None, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Draw documents so that each source contributes its target share of tokens.
@@ -97,10 +114,10 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, most_passe
     tokens = staged(docs.select("doc_id", "source", (F.regexp_count(
         F.coalesce("text", F.lit("")), F.lit(_WORD)) + 1).cast("bigint").alias("tokens")), "tokens")
     plan = staged(source_plan(tokens, target_entropy, most_passes, budget), "plan")
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    key = _source_key(F.col("source"))
     draws = (
         tokens.withColumn("key", key).join(plan.withColumn("key", key).drop("source"), "key")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.ceil(F.col("documents") / block_documents)))
+        .withColumn("block", _block(F.col("doc_id"), F.col("documents"), block_documents))
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("quota") / F.col("source_tokens")).cast("int"))))
     )
     # Where each block starts in its pass, from the sums of the blocks.
@@ -124,12 +141,24 @@ def repeat_to_weights(docs: DataFrame, most_passes: float = MOST_PASSES) -> Data
     """``docs`` with each row as often as :func:`mix_sources` draws it, all columns kept.
 
     Every document stays at least once; documents of small sources are repeated, at most
-    ``most_passes`` times, rounded up. Rows that share a doc_id are repeated alike.
+    ``most_passes`` times, rounded up. Rows that share doc_id and source are repeated alike.
+
+    A source's last draw tells for each of its documents how often it was drawn, so texts
+    meet one row per source and are not shuffled.
     """
-    times = staged(mix_sources(docs, most_passes=most_passes).groupBy("doc_id", "pass").count()
-                   .groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 1"), "times")
-    again = docs.join(times.select("doc_id", F.explode(F.sequence(F.lit(2), F.col("times")))).select("doc_id"), "doc_id")
-    return docs.unionByName(again.select(docs.columns))
+    draws = mix_sources(docs, most_passes=most_passes)
+    last = draws.groupBy(_source_key(F.col("source")).alias("key")).agg(
+        F.max(_turn(F.col("pass"), F.col("block"), F.col("doc_id"))).alias("last"))
+    documents = docs.groupBy(_source_key(docs["source"]).alias("key")).agg(F.count("*").alias("documents"))
+    ends = staged(documents.join(last, "key", "left"), "ends")
+    block = _block(F.col("row.doc_id"), F.col("documents"), BLOCK_DOCUMENTS)
+    drawn = F.filter(F.sequence(F.lit(1), F.col("last.pass")),
+                     lambda number: _turn(number, block, F.col("row.doc_id")) <= F.col("last"))
+    times = F.greatest(F.lit(1), F.size(drawn))
+    return (
+        docs.select(F.struct("*").alias("row"), _source_key(docs["source"]).alias("key")).join(ends, "key")
+        .select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+    )
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
