@@ -1,5 +1,6 @@
 """Nearest-neighbour search and votes on a small invented corpus."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,32 @@ def test_approximate_search_finds_most_exact_neighbours(spark):
     assert approx.groupBy("query_id").count().where("count > 10").count() == 0
     hits = exact.join(approx.select("query_id", "neighbor_id"), ["query_id", "neighbor_id"]).count()
     assert hits / exact.count() >= 0.9
+
+
+def _random_vectors(spark, n, id_col, seed):
+    return spark.range(n).select(F.col("id").alias(id_col), F.array(*[F.randn(seed + i) for i in range(16)]).alias("vec"),
+                                 (F.col("id") % 2).cast("int").alias("label"))
+
+
+@pytest.mark.parametrize("bits", [5, 8])
+def test_approximate_search_keeps_its_recall_with_small_buckets(spark, bits):
+    rows, qs = _random_vectors(spark, 1800, "neighbor_id", 0), _random_vectors(spark, 60, "query_id", 70)
+    exact = knn.top_k(qs, rows, 10).select("query_id", "neighbor_id")
+    approx = knn.approx_top_k(qs, rows, 10, bucket_rows=1800 // 2 ** bits, query_block_rows=5)
+    hits = exact.join(approx.select("query_id", "neighbor_id"), ["query_id", "neighbor_id"]).count()
+    assert hits / exact.count() >= 0.9
+
+
+def test_hashing_is_chosen_only_where_it_saves_work():
+    assert knn.cheapest_hashing(np.full(10, 0.3), 200, 1800, 0.95) == (0, 1)
+    bits, tables = knn.cheapest_hashing(np.full(10, 0.95), 10**7, 10**8, 0.95)
+    assert bits > 5 and tables == knn.tables_for(np.full(10, 0.95), bits, 0.95)
+
+
+def test_cells_of_all_pairs_stay_small(spark):
+    rows, qs = _random_vectors(spark, 5000, "neighbor_id", 0), _random_vectors(spark, 3000, "query_id", 70)
+    q, c, _ = knn.cells(qs, rows, knn.PAIR_BLOCK_ROWS, knn.PAIR_BLOCK_ROWS)
+    keys = ["dim", "qb", "cb"]
+    sizes = q.groupBy(*keys).agg(F.count("*").alias("nq")).join(c.groupBy(*keys).agg(F.count("*").alias("nc")), keys)
+    found = sizes.agg(F.max(F.col("nq") * F.col("nc")), F.sum(F.col("nq") * F.col("nc"))).first()
+    assert found[0] <= 1_300_000 and found[1] == 15_000_000

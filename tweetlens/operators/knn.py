@@ -27,6 +27,10 @@ from tweetlens.operators.sizing import broadcast_if_small
 
 QUERY_BLOCK_ROWS = 20_000
 CORPUS_BLOCK_ROWS = 25_000
+# Block rows on both sides when every pair is kept: a cell then holds about a million pairs.
+PAIR_BLOCK_ROWS = 1_000
+# Most tasks that the cells of one search are dealt to; a task scores its cells one by one.
+MOST_TASKS = 10_000
 # Smallest corpus block worth its own cell when blocks are added for parallelism.
 MIN_BLOCK_ROWS = 256
 # Query rows scored against a corpus block at once inside a cell; bounds the
@@ -191,20 +195,12 @@ def _prepared(corpus) -> tuple[DataFrame, int]:
     return c, c.count()
 
 
-def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
-                 order: str = "desc", query_block_rows: int = QUERY_BLOCK_ROWS,
-                 corpus_block_rows: int = CORPUS_BLOCK_ROWS) -> DataFrame:
-    """Scored (query, corpus row) pairs, all of them or each query's best candidates.
-
-    ``queries``: query_id, vec. ``corpus``: neighbor_id, vec, label and optionally
-    ``row_key`` (unique per corpus row; defaults to neighbor_id), or a
-    :class:`PreparedCorpus`. ``order`` is 'desc' (most similar first) or 'abs_asc'
-    (smallest absolute cosine first).
-    """
+def cells(queries: DataFrame, corpus, query_block_rows: int,
+          corpus_block_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides dealt to cells (``dim``, ``qb``, ``cb``), and the number of block pairs."""
     c, n_c = _prepared(corpus)
     q = valid_vectors(queries.select("query_id", "vec"), "vec")
-    n_q = q.count()
-    n_qb = _blocks(n_q, query_block_rows)
+    n_qb = _blocks(q.count(), query_block_rows)
     # Enough cells to keep every core busy even when the data fits in a few blocks
     # (extra cells only copy query rows, which are small next to the scoring work).
     cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -215,10 +211,26 @@ def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
     c = c.withColumn("cb", F.pmod(F.xxhash64("row_key"), F.lit(n_cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
+    return q, c, n_qb * n_cb
+
+
+def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
+                 order: str = "desc", query_block_rows: int | None = None,
+                 corpus_block_rows: int | None = None) -> DataFrame:
+    """Scored (query, corpus row) pairs, all of them or each query's best candidates.
+
+    ``queries``: query_id, vec. ``corpus``: neighbor_id, vec, label and optionally
+    ``row_key`` (unique per corpus row; defaults to neighbor_id), or a
+    :class:`PreparedCorpus`. ``order`` is 'desc' (most similar first) or 'abs_asc'
+    (smallest absolute cosine first).
+    """
+    q, c, n_cells = cells(
+        queries, corpus, query_block_rows or (PAIR_BLOCK_ROWS if k is None else QUERY_BLOCK_ROWS),
+        corpus_block_rows or (PAIR_BLOCK_ROWS if k is None else CORPUS_BLOCK_ROWS))
     keys = ["dim", "qb", "cb"]
     # An explicit partition count per side: adaptive execution would otherwise merge
     # these small-but-expensive cells into a few tasks.
-    n_parts = n_qb * n_cb
+    n_parts = min(n_cells, MOST_TASKS)
     qside = q.select(*keys, "query_id", "vec", "norm").repartition(n_parts, *keys)
     cside = c.select(*keys, "neighbor_id", "row_key", "label", "vec", "norm").repartition(n_parts, *keys)
     return (
@@ -279,9 +291,45 @@ def vote(neighbors: DataFrame, queries: DataFrame, rule: str = "majority", k: in
 
 
 # Approximate search: random-hyperplane locality-sensitive hashing.
-LSH_TABLES = 8
-LSH_BUCKET_ROWS = 512
+LSH_RECALL = 0.95
 LSH_SEED = 7
+LSH_MOST_BITS = 20
+LSH_MOST_TABLES = 4096
+# Queries searched exactly to learn how similar true neighbours are.
+LSH_SAMPLE = 100
+# Copying a row into one more table costs about as much as scoring this many pairs.
+LSH_COPY_PAIRS = 1_000
+LSH_ROWS_PER_TASK = 50_000
+
+
+def tables_for(similarities: np.ndarray, bits: int, recall: float) -> int | None:
+    """Fewest hash tables of ``bits`` planes in which neighbours at these cosines share a
+    bucket with their query, on average, with probability ``recall``; None if too many.
+
+    One plane leaves two vectors on the same side with probability 1 - angle / pi.
+    """
+    apart = 1 - (1 - np.arccos(np.clip(similarities, -1, 1)) / np.pi) ** bits
+    tables = np.arange(1, LSH_MOST_TABLES + 1)
+    low, high = 0, len(tables)
+    while low < high:
+        middle = (low + high) // 2
+        if 1 - np.mean(apart ** tables[middle]) >= recall:
+            high = middle
+        else:
+            low = middle + 1
+    return int(tables[low]) if low < len(tables) else None
+
+
+def cheapest_hashing(similarities: np.ndarray, n_queries: int, n_corpus: int,
+                     recall: float) -> tuple[int, int]:
+    """(bits, tables) that reach ``recall`` with the least work; 0 bits is exact search."""
+    copies = LSH_COPY_PAIRS * (n_queries + n_corpus)
+    best = (n_queries * n_corpus + copies, 0, 1)
+    for bits in range(1, LSH_MOST_BITS + 1):
+        tables = tables_for(similarities, bits, recall)
+        if tables is not None:
+            best = min(best, (tables * (n_queries * n_corpus / 2 ** bits + copies), bits, tables))
+    return best[1], best[2]
 
 
 def _signature_function(seed: int, tables: int, bits: int, columns: list[str]):
@@ -323,33 +371,58 @@ def _with_buckets(df: DataFrame, seed: int, tables: int, bits: int) -> DataFrame
     return df.mapInPandas(_signature_function(seed, tables, bits, columns), schema)
 
 
-def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, tables: int = LSH_TABLES,
-                 bucket_rows: int = LSH_BUCKET_ROWS, seed: int = LSH_SEED,
+def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, tables: int | None = None,
+                 bucket_rows: int | None = None, seed: int = LSH_SEED, recall: float = LSH_RECALL,
+                 query_block_rows: int = QUERY_BLOCK_ROWS,
                  corpus_block_rows: int = CORPUS_BLOCK_ROWS) -> DataFrame:
     """Each query's best ``k`` corpus rows among those sharing an LSH bucket with it.
 
     Vectors are hashed by the signs of their projections on random hyperplanes, in
-    ``tables`` independent tables of ``bits`` planes each, ``bits`` chosen so that a
-    bucket holds about ``bucket_rows`` corpus rows. A query is scored only against
-    the corpus rows of its own bucket in each table, in cogroup cells; a bucket
-    larger than ``corpus_block_rows`` is split into salted blocks, each query being
-    sent to every block of its bucket, so no cell grows with the data. Candidates
-    from several tables are deduplicated and ranked as in :func:`top_k`.
+    ``tables`` independent tables of some planes each. An exact search for a sample of
+    queries shows how similar true neighbours are; from that follow the planes and tables
+    that find the share ``recall`` of all neighbours with the least work. Where hashing
+    saves nothing, as on small or widely scattered corpora, the search is exact.
+    ``bucket_rows`` sets the planes instead, so that a bucket holds about so many rows.
+
+    A query is scored only against the corpus rows of its own bucket in each table, in
+    cogroup cells. Large buckets are split into blocks on both sides, so no cell grows
+    with the data. Candidates from several tables are deduplicated and ranked as in
+    :func:`top_k`.
     """
     c, n_c = _prepared(corpus)
     c = c.select("neighbor_id", "row_key", "label", "vec", "norm", "dim")
     q = valid_vectors(queries.select("query_id", "vec"), "vec").select("query_id", "vec", "norm", "dim")
-    bits = max(0, min(20, int(math.floor(math.log2(max(1, n_c) / bucket_rows))))) if n_c else 0
+    n_q = q.count()
+    bits = None
+    if bucket_rows is not None:
+        bits = max(0, min(LSH_MOST_BITS, math.floor(math.log2(max(1, n_c) / bucket_rows))))
+    if bits is None or tables is None:
+        sample = q.orderBy(F.xxhash64("query_id"), "query_id").limit(LSH_SAMPLE)
+        near = top_k(sample, corpus, k).select("similarity").toPandas()["similarity"].to_numpy(float)
+        if bits is None:
+            bits, cheapest = cheapest_hashing(near, n_q, n_c, recall) if len(near) else (0, 1)
+            tables = tables or cheapest
+        else:
+            tables = tables_for(near, bits, recall) if len(near) else 1
+    if bits == 0 or tables is None:
+        return top_k(queries, corpus, k)
     qs, cs = _with_buckets(q, seed, tables, bits), _with_buckets(c, seed, tables, bits)
     keys = ["dim", "table", "bucket"]
-    sizes = cs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
-        *keys, F.greatest(F.lit(1), F.ceil(F.col("n") / corpus_block_rows)).cast("int").alias("salts"))
-    sizes = broadcast_if_small(sizes)
-    qs = qs.join(sizes, keys).withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+
+    def blocks(side: DataFrame, rows: int, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias(name))
+
+    sizes = broadcast_if_small(
+        blocks(qs, query_block_rows, "qblocks").join(blocks(cs, corpus_block_rows, "cblocks"), keys))
+    qs = qs.join(sizes, keys).withColumn(
+        "qb", F.pmod(F.xxhash64("query_id"), F.col("qblocks")).cast("int")).withColumn(
+        "cb", F.explode(F.sequence(F.lit(0), F.col("cblocks") - 1)))
     cs = cs.join(sizes, keys).withColumn(
-        "cb", F.pmod(F.xxhash64("row_key"), F.col("salts")).cast("int"))
-    cell_keys = [*keys, "cb"]
-    n_parts = max(queries.sparkSession.sparkContext.defaultParallelism, tables * (1 << bits))
+        "cb", F.pmod(F.xxhash64("row_key"), F.col("cblocks")).cast("int")).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.col("qblocks") - 1)))
+    cell_keys = [*keys, "qb", "cb"]
+    n_parts = max(queries.sparkSession.sparkContext.defaultParallelism,
+                  min(tables << bits, math.ceil(tables * (n_q + n_c) / LSH_ROWS_PER_TASK)))
     cands = (
         qs.select(*cell_keys, "query_id", "vec", "norm").repartition(n_parts, *cell_keys)
         .groupBy(*cell_keys)
