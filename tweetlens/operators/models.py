@@ -147,15 +147,13 @@ def _save(spark: SparkSession, model, final: str) -> None:
     commit_folder(spark, attempt, final)
 
 
-# Training sentences per Word2Vec partition when the partition count is derived from
-# the data: small corpora train in one partition (repeatable, best quality); large
-# ones spread over more tasks, capped at the cluster's cores.
+# Training sentences per Word2Vec partition unless a partition count is given. The rule
+# reads nothing but the training rows, so every cluster learns the same vectors from them.
 WORD2VEC_ROWS_PER_PARTITION = 1_000_000
 
 
-def word2vec_partitions_for(spark: SparkSession, n_rows: int) -> int:
-    wanted = math.ceil(n_rows / WORD2VEC_ROWS_PER_PARTITION)
-    return max(1, min(spark.sparkContext.defaultParallelism, wanted))
+def word2vec_partitions_for(n_rows: int) -> int:
+    return max(1, math.ceil(n_rows / WORD2VEC_ROWS_PER_PARTITION))
 
 
 def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism: int = 4,
@@ -169,14 +167,13 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
     and nothing saved earlier is overwritten. ``train`` holds the training rows:
     ``id``, ``label`` (0/1) and ``filtered``. Every model is loaded from its saved
     path before use. ``word2vec_partitions`` defaults to one partition per million
-    training rows (at least one, at most the core count); a given count keeps the
-    vectors repeatable.
+    training rows, whatever the cluster.
     """
     trained, paths = {}, {}
     w2v_path = latest_child(spark, f"{folder}/word2vec", marker="metadata")
     trained["word2vec"] = w2v_path is None
     if w2v_path is None:
-        parts = word2vec_partitions or word2vec_partitions_for(spark, train.count())
+        parts = word2vec_partitions or word2vec_partitions_for(train.count())
         fitted = fit_word2vec(train, seed=seed, num_partitions=parts)
         w2v_path = f"{folder}/word2vec/{fitted.uid}"
         _save(spark, fitted, w2v_path)

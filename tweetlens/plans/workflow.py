@@ -46,11 +46,16 @@ def cleaned_export(spark: SparkSession, export_csv: str, work_folder: str) -> Da
     return spark.read.parquet(path)
 
 
-def holdout_metrics(models: ModelSet, test: DataFrame) -> DataFrame:
-    """Per model: test rows, best threshold (chosen on these rows) and precision/recall/F1."""
-    scored = long_scores(models.score(test))
-    evaluated = M.evaluate_holdout(scored, group_cols=["model"])
-    n = test.count()
+def holdout_metrics(models: ModelSet, test: DataFrame, scores_path: str) -> DataFrame:
+    """Per model: test rows, best threshold (chosen on these rows) and precision/recall/F1.
+
+    The evaluation reads the scores several times, so they are written to ``scores_path``,
+    a new folder, and every test row is scored once.
+    """
+    models.score(test).select("label", "lr_score", "rf_score").write.parquet(scores_path)
+    scores = test.sparkSession.read.parquet(scores_path)
+    evaluated = M.evaluate_holdout(long_scores(scores), group_cols=["model"])
+    n = scores.count()
     names = test.sparkSession.createDataFrame([("logreg",), ("forest",)], "model string")
     return names.join(evaluated, "model", "left").select(
         "model", F.lit(n).cast("long").alias("test_rows"), "threshold", "precision", "recall", "f1")
@@ -62,7 +67,7 @@ def _train_and_evaluate(spark: SparkSession, export_csv: str, model_folder: str,
     cleaned = cleaned_export(spark, export_csv, f"{run}/work")
     train, test = train_test_split(binary_rows(cleaned), "id", TEST_WEIGHT, SPLIT_SEED)
     models = load_models(spark, model_folder, train)
-    holdout_metrics(models, test).write.parquet(f"{run}/holdout_metrics")
+    holdout_metrics(models, test, f"{run}/work/holdout_scores").write.parquet(f"{run}/holdout_metrics")
     return spark.read.parquet(f"{run}/holdout_metrics"), cleaned
 
 
