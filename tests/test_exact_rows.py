@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions.time import stamp, utc_date, utc_hour
 from tweetlens.operators.validation import is_integer_literal
+from tweetlens.plans.feed import neighbour_agreement_by_day
 from tweetlens.plans.judged import compare_models
 from tweetlens.sources.compact import compact_csv
 from tweetlens.streaming import runner
@@ -44,3 +45,12 @@ def test_an_empty_log_still_has_a_row_per_model(spark):
     log = spark.createDataFrame([], "log_reg int, rand_forest int, knn int, true_label int")
     rows = compare_models(log).collect()
     assert len(rows) == 3 and all((r.tp, r.fp, r.fn, r.tn, r.f1) == (0, 0, 0, 0, None) for r in rows)
+
+
+def test_agreement_counts_every_copy_of_a_line(spark):
+    lines = spark.createDataFrame([(0, "a"), (5, "a"), (9, "b"), (86400, "c"), (86401, "a")], "s long, value string").select(
+        F.timestamp_seconds("s").alias("received_at"), "value")
+    log = spark.createDataFrame([("a", 1, 0, 1), ("a", 1, 0, 1), ("b", 0, 0, 0), ("c", 1, 1, None)],
+                                "text string, lr int, rf int, knn int")
+    rows = [tuple(r)[1:] for r in neighbour_agreement_by_day(lines, log).orderBy("day").collect()]
+    assert rows == [(3, 3, 3, 1, 1, 1.0, 1 / 3), (2, 1, 1, 0, 0, 1.0, 0.0)]

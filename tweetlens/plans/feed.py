@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlens.functions.time import stamp
+from tweetlens.functions.time import stamp, utc_date
 from tweetlens.operators.cleaning import clean_text, drop_empty
 from tweetlens.plans.common import cleaned_corpus, tables_dir
 from tweetlens.plans.training import models_for
@@ -161,3 +161,35 @@ def score_tweet_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_feed_to_csv(spark, feed_stream(spark, data_dir), models_for(spark, data_dir),
                              neighbour_corpus(spark, data_dir), f"{folder}/out",
                              f"{folder}/checkpoint", f"{folder}/compacted-{uuid.uuid4().hex[:8]}")
+
+
+def neighbour_agreement_by_day(lines: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per UTC day of ``lines`` (received_at, value), how often the neighbour vote agrees with
+    the other classifiers.
+
+    ``predictions`` (text, lr, rf, knn) may repeat a text, always with the same classes. Lines
+    are counted per day and text before the join, so a much reposted line meets its classes once
+    a day. Lines without a neighbour vote count in ``lines`` only.
+    """
+    classes = predictions.groupBy(F.col("text").alias("value")).agg(*[F.max(c).alias(c) for c in ("lr", "rf", "knn")])
+    copies = lines.groupBy(utc_date(F.col("received_at")).alias("day"), "value").agg(F.count(F.lit(1)).alias("copies"))
+    lr, rf = F.col("knn") == F.col("lr"), F.col("knn") == F.col("rf")
+
+    def counted(condition) -> F.Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    voted = F.col("voted")
+    return (
+        copies.join(classes, "value", "left").groupBy("day")
+        .agg(F.sum("copies").alias("lines"), counted(F.col("knn").isNotNull()).alias("voted"),
+             counted(lr).alias("lr_agree"), counted(rf).alias("rf_agree"), counted(lr & rf).alias("all_agree"))
+        .withColumn("lr_agree_rate", F.when(voted > 0, F.col("lr_agree") / voted))
+        .withColumn("rf_agree_rate", F.when(voted > 0, F.col("rf_agree") / voted))
+    )
+
+
+def knn_agreement_with_classifiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the feed, how often the neighbour vote agrees with logistic regression and the
+    forest: a fall shows drift between the word vectors and the tuned models."""
+    log = score_tweet_stream_job(spark, data_dir)
+    return neighbour_agreement_by_day(drop_empty_job(spark, data_dir), log)
