@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tweetlens.llm.additive_model import AdditiveModel, fit
 from tweetlens.llm.arrays import row_blocks, runs_of_equal, text_bytes, word_hashes
-from tweetlens.llm.tables import texts_as_bytes
+from tweetlens.llm.tables import limit_batches, texts_as_bytes
 from tweetlens.session import read_table
 
 MOST_LABELS = 20_000
 KEEP_FROM = 0.3
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 19
 
 # Kinds of bytes that are counted in each text.
 _KINDS = {
@@ -125,6 +125,7 @@ def keep_good(docs: DataFrame, model: AdditiveModel, keep_from: float = KEEP_FRO
             texts = batch.column("text").cast(pa.string()).fill_null("")
             yield batch.filter(pa.array(model.score(text_features(*text_bytes(texts))) >= keep_from))
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

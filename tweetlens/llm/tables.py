@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tweetlens.session import scratch_path
 
 _MAP_BITS = 1 << 26
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -22,9 +24,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes that a task hands to Python at a time, unless the session sets a bound.
+
+    Spark otherwise cuts batches by rows only, so long texts would make them very large.
+    """
+    if _BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def texts_as_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The two columns that the text operators read, named ``doc_id`` and ``text``, with
     null texts as empty ones and other columns left behind."""
+    limit_batches(docs.sparkSession)
     return docs.select(
         docs[id_column].cast("bigint").alias("doc_id"),
         F.coalesce(docs[text_column], F.lit("")).cast("binary").alias("text"),
