@@ -13,7 +13,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 

@@ -29,6 +29,7 @@ END_ID = 2
 GROUP_TOKENS = 2 << 20
 TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED = 300_000
+_PIECES_PER_BATCH = 512
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-įı-ɏ]+")
 _PARTS = re.compile("[a-zß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+|[0-9]|[^a-z0-9ß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+")
 # Byte-level tokenizers write the bytes that have no visible Latin-1 character as the
@@ -154,8 +155,8 @@ def _pack_batches(definition, window: int, end_id: int, group_tokens: int):
         pieces, used = best_fit([len(ids) // 4 for _, ids in documents], window)
 
         def rows():
-            for at in range(0, len(pieces), 4096):
-                part = pieces[at:at + 4096]
+            for at in range(0, len(pieces), _PIECES_PER_BATCH):
+                part = pieces[at:at + _PIECES_PER_BATCH]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*(
                     (documents[i][0], start, length, documents[i][1][4 * start:4 * (start + length)],
                      len(documents[i][1]) // 4, first + number, offset)
