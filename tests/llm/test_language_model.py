@@ -37,7 +37,7 @@ def expected(texts, learn, order, prior):
 def test_scores_equal_the_formula(docs, order):
     texts = {r.doc_id: r.text for r in docs.collect()}
     wanted = expected(texts, lambda k: k % 3 > 0, order, 4.0)
-    found = score_texts(docs, F.col("doc_id") % 3 > 0, order=order, ngrams_per_bucket=2000).collect()
+    found = score_texts(docs, F.col("doc_id") % 3 > 0, order=order, prior=4.0, ngrams_per_bucket=2000).collect()
     assert len(found) == len(texts)
     for r in found:
         assert r.held_out == (r.doc_id % 3 == 0)
@@ -50,3 +50,11 @@ def test_odd_and_missing_rows(odd_docs, no_docs):
     assert score_texts(odd_docs, F.col("doc_id") % 2 == 0).count() == 8
     assert score_texts(odd_docs, F.lit(False)).where("score = 0 and base_score = 0").count() == 8
     assert score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_only_empty_texts(spark):
+    texts = spark.createDataFrame([(n, [None, "", " \n"][n % 3]) for n in range(9)], "doc_id bigint, text string")
+    found = score_texts(texts, F.col("doc_id") > 2).collect()
+    assert len(found) == 9
+    assert all((r.n_tokens, r.n_known, r.train_tokens) == (1, 1, 6) for r in found)
+    assert all(r.score == pytest.approx(math.log10(7 / 8)) for r in found)

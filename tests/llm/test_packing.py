@@ -36,6 +36,35 @@ def test_best_fit_fills_without_gaps(window):
     assert used * window < 1.05 * sum(lengths) + window
 
 
+def test_best_fit_takes_the_tightest_window():
+    """The same number of windows, equally full, as when all open windows are compared."""
+    rng = random.Random(5)
+    lengths = [rng.randrange(1, 60) for _ in range(500)]
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [room for room in rooms if room >= length]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else 64) - length)
+    pieces, used = best_fit(lengths, 64)
+    filled = defaultdict(int)
+    for _, _, length, number, _ in pieces:
+        filled[number] += length
+    assert used == len(rooms)
+    assert sorted(filled.values()) == sorted(64 - room for room in rooms)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("tweetlens.llm.packing._REMEMBERED", 20)
+    with open(default_tokenizer(), encoding="utf-8") as source:
+        definition = source.read()
+    plain, own, rng = Tokenizer.from_str(definition), WordTokenizer(definition), random.Random(3)
+    for _ in range(60):
+        text = " ".join(f"word{rng.randrange(90)}" for _ in range(9))
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(own.words) + len(own.earlier) < 60
+
+
 def test_all_tokens_are_packed_once(docs, odd_docs, no_docs):
     with open(default_tokenizer(), encoding="utf-8") as source:
         plain = Tokenizer.from_str(source.read())

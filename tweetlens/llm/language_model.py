@@ -137,7 +137,8 @@ class BackoffAutomaton:
     def __init__(self, at: list[np.ndarray], counts: list[np.ndarray], base: np.ndarray, prior: float):
         self.words = at[0]
         n = len(at)
-        seen = [np.where(a >= 0, c[a], 0) for a, c in zip(at, counts)]
+        # Place -1, for tokens that end no such n-gram, reads the zero at the end.
+        seen = [np.append(c, 0)[a] for a, c in zip(at, counts)]
         # State 0 has no history. The state after a token is its longest seen history.
         first = np.cumsum([1] + [len(c) for c in counts[:n - 1]])
         state = np.zeros(len(self.words), np.int64)

@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ WINDOW = 4096
 END_ID = 2
 GROUP_TOKENS = 2 << 20
 TOKENIZER = "word_bpe_49k.json"
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 _PIECES_PER_BATCH = 512
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-įı-ɏ]+")
 _PARTS = re.compile("[a-zß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+|[0-9]|[^a-z0-9ß-öø-ɏ\u0250-\u02af\u2c65\u2c66]+")
@@ -46,12 +47,16 @@ class WordTokenizer:
     word is encoded once and remembered. Words of ASCII and accented Latin letters need no
     normalisation: their parts go straight to the tokenizer's model. Words with an apostrophe,
     which can hold a contraction, or with a special token take the whole way.
+
+    The words met last are remembered in two layers of bounded size. When the upper layer is
+    full it becomes the lower one, so words in use survive and the others are forgotten.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
@@ -70,15 +75,23 @@ class WordTokenizer:
 
     def encode(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words, known = text.split(), self.words
-        if len(known) + len(self.parts) > _REMEMBERED:
-            known.clear()
+        if len(self.words) > _REMEMBERED:
+            self.earlier, self.words = self.words, {}
+        if len(self.parts) > _REMEMBERED:
             self.parts.clear()
+        words, known, earlier = text.split(), self.words, self.earlier
         for word in set(words).difference(known):
-            known[word] = self._word(word)
+            ids = earlier.get(word)
+            known[word] = self._word(word) if ids is None else ids
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python process, so that its later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 class OpenWindows:
     """Windows by the room they have left, with a segment tree that tells which amounts of
     room occur."""
@@ -165,7 +178,7 @@ def _pack_batches(definition, window: int, end_id: int, group_tokens: int):
         return rows(), used
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         sequence = TaskContext.get().partitionId() << 40
         documents, size = [], 0
         for batch in batches:
