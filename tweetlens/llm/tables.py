@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tweetlens.session import scratch_path
 
-_MAP_BITS = 1 << 26
+_FEWEST_BITS, _MOST_BITS = 16, 29
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 7 << 20
 
@@ -43,28 +43,40 @@ def texts_as_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def maybe_in(doc_id: Column, ids: DataFrame) -> Column:
-    """A condition that holds for every doc_id in ``ids`` and for few others.
+def key_bits(keys: DataFrame) -> np.ndarray:
+    """A map with one bit set for each 64-bit integer in the only column of ``keys``.
 
-    It lets most rows skip a join with ``ids``, so that their texts are not shuffled. The ids
-    set bits in a map of a fixed size, so many millions of them make the condition hold more
-    often but cost no more memory.
+    The map has at least 16 bits a key, so few other keys find their bit set. It never takes
+    more than 64 MB; beyond 34 million keys it fills up, and lets more of the others pass.
+    ``keys`` is read twice.
     """
-    def place(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(_MAP_BITS))
-
-    words = ids.select(place(ids["doc_id"]).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+    key = keys[keys.columns[0]]
+    size = 1 << min(max((16 * keys.count()).bit_length(), _FEWEST_BITS), _MOST_BITS)
+    words = keys.select(key.bitwiseAND(F.lit(size - 1)).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")).toArrow()
-    bits = np.zeros(_MAP_BITS // 64, np.int64)
+    bits = np.zeros(size // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(bits)
+    return bits
+
+
+def has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit ``keys`` have their bit set in a map of :func:`key_bits`."""
+    where = keys.view(np.int64) & (64 * len(bits) - 1)
+    return (bits[where >> 6] >> (where & 63) & 1).astype(bool)
+
+
+def maybe_in(doc_id: Column, ids: DataFrame) -> Column:
+    """A condition that holds for every doc_id in ``ids`` and for few others.
+
+    It lets most rows skip a join with ``ids``, so that their texts are not shuffled.
+    """
+    shared = ids.sparkSession.sparkContext.broadcast(key_bits(ids.select(F.xxhash64(ids["doc_id"]))))
 
     @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        where = places.to_numpy()
-        return pd.Series((shared.value[where >> 6] >> (where & 63) & 1).astype(bool))
+    def is_set(hashes: pd.Series) -> pd.Series:
+        return pd.Series(has_bit(shared.value, hashes.to_numpy()))
 
-    return is_set(place(doc_id))
+    return is_set(F.xxhash64(doc_id))
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
