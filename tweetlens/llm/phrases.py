@@ -108,20 +108,39 @@ class _Shard:
                 for p in places[first].tolist()], counts
 
 
-def _mine(lengths: range, pairs):
+def _mine(lengths: range, pairs, buckets: int):
     """Keys of the phrases that a shard alone makes candidates, each with what its count there
-    exceeds the most that an unnamed phrase could have."""
+    exceeds the most that an unnamed phrase could have. Keys are dealt to even ranges."""
+    limits = np.array([-(-(k << 64) // buckets) for k in range(buckets)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                for length, _, keys in _Shard(row).phrases(lengths[-1], pairs and pairs.value):
-                    if length in lengths:
-                        distinct, counts = np.unique(keys, return_counts=True)
-                        found = counts >= row["support"]
-                        yield pa.RecordBatch.from_arrays(
-                            [distinct[found].view(np.int64), (counts[found] - row["support"] + 1).astype(np.int64),
-                             np.full(found.sum(), row["missed"], np.int64)], names=["key", "over", "missed"])
+                every = [keys for length, _, keys in _Shard(row).phrases(lengths[-1], pairs and pairs.value) if length in lengths]
+                keys, counts = np.unique(np.concatenate(every), return_counts=True)
+                found = counts >= row["support"]
+                keys, over = keys[found], (counts[found] - row["support"] + 1).astype(np.uint64)
+                cuts = np.append(np.searchsorted(keys, limits), len(keys))
+                parts = [(k, row["missed"], int(b - a), pack_integers(np.diff(keys[a:b], prepend=_U(0))), pack_integers(over[a:b]))
+                         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                if parts:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 2))],
+                        names=["bucket", "missed", "size", "keys", "over"])
+
+    return run
+
+
+def _unite(least_count: int):
+    """The keys of one range that may reach ``least_count`` over all shards."""
+
+    def run(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pylist()
+        keys = np.concatenate([np.cumsum(unpack_integers(r["keys"], r["size"]), dtype=np.uint64) for r in rows])
+        over = np.concatenate([unpack_integers(r["over"], r["size"]) for r in rows])
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        missed = np.repeat([r["missed"] for r in rows], [r["size"] for r in rows])[first]
+        return pa.table({"key": keys[np.bincount(which, weights=over) + missed >= least_count].view(np.int64)})
 
     return run
 
@@ -156,17 +175,19 @@ def frequent_phrases(docs: DataFrame, lang: Column, least_count: int = LEAST_COU
         _shard_batches(words_per_shard),
         "lang string, size bigint, vocabulary array<string>, counts array<bigint>, length bigint, words binary"), "shards")
     totals = staged(shards.groupBy("lang").agg(F.sum("size").alias("n")).where("n > 0"), "totals")
-    support = F.greatest(F.ceil(F.lit(least_count) * F.col("size") / F.col("n")), F.lit(1))
+    # Shards ask for half the support that is due. They name more phrases then, in a few bytes
+    # each, but far fewer remain possible once the shards' counts are added up.
+    support = F.greatest(F.ceil(F.lit(least_count / 2) * F.col("size") / F.col("n")), F.lit(1))
     # What all shards together may hold of a phrase that none of them names.
-    missed = shards.join(totals, "lang").groupBy("lang").agg(F.sum(support - 1).alias("missed"))
-    mined = shards.join(totals, "lang").join(missed, "lang").select(
-        "lang", "vocabulary", "length", "words", "missed", support.alias("support"))
+    shares = staged(shards.join(totals, "lang").groupBy("lang", "n").agg(F.sum(support - 1).alias("missed")), "shares")
+    mined = shards.join(shares, "lang").select("lang", "vocabulary", "length", "words", "missed", support.alias("support"))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  (totals.agg(F.sum("n")).first()[0] or 0) // words_per_shard)
 
-    def found(lengths: range, pairs) -> DataFrame:
+    def found(lengths: range, pairs) -> tuple[DataFrame, object]:
         candidates = staged(
-            mined.mapInArrow(_mine(lengths, pairs), "key bigint, over bigint, missed bigint").groupBy("key")
-            .agg(F.sum("over").alias("over"), F.max("missed").alias("missed"))
-            .where(F.col("over") + F.col("missed") >= least_count).select("key"), "candidates")
+            mined.mapInArrow(_mine(lengths, pairs, buckets), "bucket int, missed bigint, size bigint, keys binary, over binary")
+            .groupBy("bucket").applyInArrow(_unite(least_count), "key bigint"), "candidates")
         shared = spark.sparkContext.broadcast(key_bits(candidates))
         return staged(
             mined.mapInArrow(_count(lengths, pairs, shared), "lang string, phrase string, length int, count bigint")
