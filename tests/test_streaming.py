@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.models import fit_or_load
-from tweetlens.plans.workflow import neighbour_table, score_feed_to_csv, score_feed_with_restart
+from tweetlens.plans.workflow import neighbour_table, score_feed_to_csv, score_feed_with_restart, score_live_feed
 from tweetlens.sources.stream import read_text_stream
 from tweetlens.streaming import aggregates as A
 from tweetlens.streaming import runner
@@ -71,6 +71,26 @@ def test_stream_output_equals_batch_scoring(spark, setup):
     assert len(set(r["stamp"] for r in rows)) >= 1
 
 
+def test_live_run_equals_batch_scoring(spark, setup):
+    folder, models, table, source = setup
+    out = score_live_feed(spark, source, models, table, f"{folder}/live/out", f"{folder}/live/ck",
+                          f"{folder}/live/compacted", run_seconds=1, batch_bytes=1)
+    rows = out.collect()
+    assert Counter(r["text"] for r in rows) == expected_lines()
+    assert len({r["stamp"] for r in rows}) >= 1
+    once = spark.read.schema("stamp string, text string, lr int, rf int, knn int").csv(f"{folder}/once/compacted", quote='"', escape='"')
+    assert {tuple(r)[1:] for r in rows if r["text"]} >= {tuple(r)[1:] for r in once.collect() if r["text"] and r["text"].strip()}
+
+
+def test_limited_batches(spark, setup):
+    folder, _, _, source = setup
+    sizes = []
+    query = read_text_stream(spark, source, max_bytes_per_trigger=1).writeStream.foreachBatch(
+        lambda lines, _: sizes.append(lines.count())).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(sizes) == sorted(len(lines) for lines in FILES)
+
+
 def test_restart_adds_no_duplicates(spark, setup):
     folder, models, table, source = setup
     out = score_feed_with_restart(spark, source, models, table, f"{folder}/restart")

@@ -18,6 +18,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Word2VecModel
@@ -42,23 +44,56 @@ def with_folds(df: DataFrame, id_col: str = "id", num_folds: int = NUM_FOLDS,
                                         F.lit(num_folds)).cast("int"))
 
 
-def _training_frame(df: DataFrame) -> DataFrame:
-    return df.select("id", F.col("label").cast("double").alias("label"), "features")
+class ConcurrentCrossValidator(CrossValidator):
+    """MLlib's cross-validation with the fits of all folds in one queue.
+
+    MLlib finishes a fold before it starts the next one, and so waits for each fold's slowest
+    fit. Folds, averages and the winner are the same here. With a fair scheduler each fold has
+    a pool of its own.
+    """
+
+    def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
+        spark, estimator, evaluator = dataset.sparkSession, self.getEstimator(), self.getEvaluator()
+        grid, folds = self.getEstimatorParamMaps(), self._kFold(dataset)
+
+        def measure(job: tuple[int, int]) -> float:
+            point, fold = job
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"fold-{fold}")
+            train, validation = folds[fold]
+            return evaluator.evaluate(estimator.fit(train, grid[point]).transform(validation))
+
+        # Large settings tend to come last in a grid; they start first and so end in time.
+        jobs = [(point, fold) for point in reversed(range(len(grid))) for fold in range(len(folds))]
+        with ThreadPoolExecutor(max_workers=self.getParallelism()) as pool:
+            measured = dict(zip(jobs, pool.map(inheritable_thread_target(spark)(measure), jobs)))
+        areas = np.array([[measured[point, fold] for point in range(len(grid))] for fold in range(len(folds))])
+        averages = areas.mean(axis=0)
+        winner = estimator.fit(dataset, grid[int(averages.argmax())])
+        return self._copyValues(CrossValidatorModel(
+            winner, averages.tolist(), stdMetrics=areas.std(axis=0).tolist()))
 
 
 def _cross_validate(estimator, param_maps, train: DataFrame, parallelism: int,
                     num_folds: int, seed: int) -> CrossValidatorModel:
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_maps, evaluator=evaluator,
-                        numFolds=num_folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    return cv.fit(with_folds(_training_frame(train), num_folds=num_folds, seed=seed))
+    cv = ConcurrentCrossValidator(
+        estimator=estimator, estimatorParamMaps=param_maps, evaluator=evaluator,
+        numFolds=num_folds, foldCol="fold", parallelism=parallelism, seed=seed)
+    label = F.col("label").cast("double").alias("label")
+    kept = [label if c == "label" else c for c in train.columns if c in ("id", "label", "features", "weight")]
+    return cv.fit(with_folds(train.select(*kept), num_folds=num_folds, seed=seed))
 
 
 def train_logreg(train: DataFrame, grid=LOGREG_GRID, num_folds: int = NUM_FOLDS,
                  parallelism: int = 4, seed: int = SEED) -> CrossValidatorModel:
-    """Tune L2 logistic regression (standardised, 100 iterations, tolerance 1e-6)."""
+    """Tune L2 logistic regression (standardised, 100 iterations, tolerance 1e-6).
+
+    A column ``weight`` in ``train``, if any, tells how much each row counts.
+    """
     lr = LogisticRegression(maxIter=100, tol=1e-6, standardization=True, elasticNetParam=0.0,
                             family="binomial")
+    if "weight" in train.columns:
+        lr = lr.setWeightCol("weight")
     maps = [{lr.regParam: reg, lr.fitIntercept: icpt} for reg, icpt in grid]
     return _cross_validate(lr, maps, train, parallelism, num_folds, seed)
 
@@ -147,17 +182,8 @@ def _save(spark: SparkSession, model, final: str) -> None:
     commit_folder(spark, attempt, final)
 
 
-# Training sentences per Word2Vec partition unless a partition count is given. The rule
-# reads nothing but the training rows, so every cluster learns the same vectors from them.
-WORD2VEC_ROWS_PER_PARTITION = 1_000_000
-
-
-def word2vec_partitions_for(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / WORD2VEC_ROWS_PER_PARTITION))
-
-
 def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism: int = 4,
-                seed: int = SEED, word2vec_partitions: int | None = None,
+                seed: int = SEED, word2vec_partitions: int = 1,
                 logreg_grid=LOGREG_GRID, forest_grid=FOREST_GRID) -> ModelSet:
     """Load each model from the store ``folder``; train and save the missing ones.
 
@@ -166,15 +192,15 @@ def fit_or_load(spark: SparkSession, folder: str, train: DataFrame, parallelism:
     so a classifier built on another embedding is simply not found and is trained,
     and nothing saved earlier is overwritten. ``train`` holds the training rows:
     ``id``, ``label`` (0/1) and ``filtered``. Every model is loaded from its saved
-    path before use. ``word2vec_partitions`` defaults to one partition per million
-    training rows, whatever the cluster.
+    path before use. ``word2vec_partitions`` is the number of parts in which word vectors
+    are learned and then averaged: more parts train faster and give other vectors, so it
+    never follows from the size of the data or the cluster.
     """
     trained, paths = {}, {}
     w2v_path = latest_child(spark, f"{folder}/word2vec", marker="metadata")
     trained["word2vec"] = w2v_path is None
     if w2v_path is None:
-        parts = word2vec_partitions or word2vec_partitions_for(train.count())
-        fitted = fit_word2vec(train, seed=seed, num_partitions=parts)
+        fitted = fit_word2vec(train, seed=seed, num_partitions=word2vec_partitions)
         w2v_path = f"{folder}/word2vec/{fitted.uid}"
         _save(spark, fitted, w2v_path)
     w2v = Word2VecModel.load(w2v_path)

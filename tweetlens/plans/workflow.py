@@ -28,8 +28,8 @@ from tweetlens.session import commit_folder, path_exists
 from tweetlens.sources.compact import compact_csv
 from tweetlens.sources.csv import DROP, read_labeled_csv, read_text_csv
 from tweetlens.sources.stream import read_table_stream, read_text_stream
-from tweetlens.streaming import runner
-from tweetlens.streaming.scoring import OUTPUT_SCHEMA, knn_corpus, score_lines, start_scoring
+from tweetlens.streaming import live, runner
+from tweetlens.streaming.scoring import OUTPUT_SCHEMA, BatchScorer, knn_corpus, score_lines, start_scoring
 
 OUTPUT_COLUMNS = ["stamp", "text", "lr", "rf", "knn"]
 
@@ -103,28 +103,45 @@ def knn_classify_saved_texts(spark: SparkSession, texts_csv: str, models: ModelS
 
 
 def score_feed_to_csv(spark: SparkSession, lines: DataFrame, models: ModelSet, corpus: DataFrame,
-                      output: str, checkpoint: str, compacted: str, run_seconds: float | None = 300,
-                      trigger: str = "availableNow", mode: str = "errorifexists",
+                      output: str, checkpoint: str, compacted: str, mode: str = "errorifexists",
                       search: str = "exact") -> DataFrame:
     """Score a stream of lines until the input ends; stop; compact.
 
-    With another ``trigger`` than 'availableNow', such as '5 seconds', the stream stays open for
-    ``run_seconds``. What had arrived by then and is not yet scored is scored afterwards.
-
     ``search`` picks the neighbour search per batch: 'exact' or 'approx'.
     """
     prepared = PreparedCorpus(corpus)
-    lines = drop_empty(lines.select("value"))
     try:
-        if trigger != "availableNow":
-            runner.await_end(start_scoring(spark, lines, models, prepared, output, checkpoint,
-                                           trigger, search=search), run_seconds)
-        runner.await_end(start_scoring(spark, lines, models, prepared, output, checkpoint, search=search))
+        runner.await_end(start_scoring(spark, drop_empty(lines.select("value")), models, prepared,
+                                       output, checkpoint, search=search))
     finally:
         prepared.release()
     return compact_csv(spark, output, compacted, OUTPUT_SCHEMA, 1, mode, columns=OUTPUT_COLUMNS)
 
 
+def score_live_feed(spark: SparkSession, source: str, models: ModelSet, corpus: DataFrame,
+                    output: str, checkpoint: str, compacted: str, run_seconds: float = 300,
+                    source_format: str = "text", mode: str = "errorifexists", search: str = "exact",
+                    batch_bytes: int = live.BATCH_BYTES) -> DataFrame:
+    """Score the files that arrive in a folder for ``run_seconds``; stop; compact.
+
+    The stream stays open when it has caught up. Every line that has arrived when time is up is
+    scored, however short the run; later files wait for the next run with the same checkpoint.
+    """
+    prepared = PreparedCorpus(corpus)
+
+    def read_lines(paths: list[str]) -> DataFrame:
+        return drop_empty(spark.read.format(source_format).load(paths).select("value"))
+
+    try:
+        live.run_live(spark, source, read_lines, BatchScorer(models, prepared, output, search=search),
+                      checkpoint, run_seconds, batch_bytes)
+    finally:
+        prepared.release()
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return compact_csv(spark, output, compacted, OUTPUT_SCHEMA, 1, mode, columns=OUTPUT_COLUMNS)
+
+
 def feed_lines(spark: SparkSession, source: str, source_format: str = "text",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of ``value`` lines, from text files or a Parquet table folder."""
@@ -136,11 +153,13 @@ def feed_lines(spark: SparkSession, source: str, source_format: str = "text",
 
 
 def train_then_stream(spark: SparkSession, export_csv: str, model_folder: str, source: str,
-                      output_folder: str, checkpoint: str, run_seconds: float | None = 300,
-                      source_format: str = "text", mode: str = "errorifexists",
-                      trigger: str = "availableNow") -> DataFrame:
+                      output_folder: str, checkpoint: str, run_seconds: float | None = None,
+                      source_format: str = "text", mode: str = "errorifexists") -> DataFrame:
     """Get the models, report hold-out metrics, stream-score the feed, stop, compact.
 
+    With ``run_seconds`` the stream stays open so long for files that still arrive; without,
+    it ends with the input.
+
     Returns the compacted prediction log. The stream's output folder and checkpoint are
     shared by all runs (a rerun continues where the last one stopped); the hold-out
     report and the compacted file of each run go to new sub-folders. A second run
@@ -151,8 +170,11 @@ def train_then_stream(spark: SparkSession, export_csv: str, model_folder: str, s
     models = load_models(spark, model_folder, train)
     corpus = neighbour_table(spark, models, cleaned, f"{output_folder}/tables")
     compacted = f"{output_folder}/compacted/{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+    output = f"{output_folder}/stream"
+    if run_seconds is not None:
+        return score_live_feed(spark, source, models, corpus, output, checkpoint, compacted, run_seconds, source_format, mode)
     return score_feed_to_csv(spark, feed_lines(spark, source, source_format), models, corpus,
-                             f"{output_folder}/stream", checkpoint, compacted, run_seconds, trigger, mode)
+                             output, checkpoint, compacted, mode)
 
 
 def score_feed_with_restart(spark: SparkSession, source: str, models: ModelSet, corpus: DataFrame,

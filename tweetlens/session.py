@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +120,39 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def child_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The files directly inside a folder, without hidden ones."""
+    fs, hpath = _fs_path(spark, path)
+    return [StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in fs.listStatus(hpath)
+            if status.isFile() and not status.getPath().getName().startswith(("_", "."))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers of its folder see only when it is whole."""
+    parent, name = path.rsplit("/", 1)
+    fs, hidden = _fs_path(spark, f"{parent}/_writing-{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(hidden, _fs_path(spark, path)[1]):
+        raise FileExistsError(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

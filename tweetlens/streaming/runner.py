@@ -17,6 +17,8 @@ Two sink patterns, both exactly-once across restarts:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from tweetlens.session import child_names, commit_folder
 from tweetlens.sources.csv import HEADERLESS_OPTIONS
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, trigger: str, run_seconds: float | None) -> StreamingQuery:
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
@@ -61,6 +67,21 @@ def append_to_csv(stream: DataFrame, output: str, checkpoint: str,
     await_end(_start(writer, trigger, run_seconds), None if trigger == "availableNow" else run_seconds)
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on local disk and not in the JVM's
+    heap, unless the session names a state store itself. A restarted stream keeps the store
+    that its checkpoint was begun with."""
+    if STATE_STORE in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
                      trigger: str = "availableNow", run_seconds: float | None = None) -> None:
     """Run a streaming aggregate in update mode, logging changed groups per batch."""
@@ -72,7 +93,9 @@ def update_changelog(aggregated: DataFrame, output: str, checkpoint: str,
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint)
-    await_end(_start(writer, trigger, run_seconds), None if trigger == "availableNow" else run_seconds)
+    with state_off_heap(aggregated.sparkSession):
+        query = _start(writer, trigger, run_seconds)
+    await_end(query, None if trigger == "availableNow" else run_seconds)
 
 
 # A changelog is folded into a snapshot once this many batches follow the last one.
