@@ -87,7 +87,9 @@ def _cell_function(k: int | None, order: str):
     """
 
     def exact_similarity(qmat, qnorm, cmat, cnorm, rows, cols) -> np.ndarray:
-        """Double-precision cosine of the selected (query, corpus) pairs, clipped to [-1, 1]."""
+        """Double-precision cosine, clipped to [-1, 1], or distance of the selected pairs."""
+        if order == "euclidean":
+            return np.sqrt(((qmat[rows] - cmat[cols]) ** 2).sum(axis=1))
         dots = np.einsum("ij,ij->i", qmat[rows], cmat[cols])
         return np.clip(dots / (qnorm[rows] * cnorm[cols]), -1.0, 1.0)
 
@@ -124,7 +126,7 @@ def _cell_function(k: int | None, order: str):
         smallest ids can. Both cuts keep the final ranking in Spark exact while
         duplicates in the corpus (many rows with one vector) do not flood the shuffle.
         """
-        value = sims if order == "desc" else -np.abs(sims)
+        value = {"desc": sims, "abs_asc": -np.abs(sims), "euclidean": -sims}[order]
         perm = np.lexsort((keys[cols], nids[cols], -value, rows))
         rows, cols, value = rows[perm], cols[perm], value[perm]
         starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
@@ -151,6 +153,14 @@ def _cell_function(k: int | None, order: str):
             qnorm = qs["norm"].to_numpy()
             if k is None or k >= len(c):
                 rows, cols = np.indices((len(qs), len(c))).reshape(2, -1)
+            elif order == "euclidean":
+                # The nearest rows have the largest 2qc - cc. Scaled to the longest vectors,
+                # its rounding error stays within the margin of unit vectors.
+                longest = max(float(qnorm.max()), float(cnorm.max()))
+                ends = cmat / longest
+                key = 2 * (qmat / longest).astype(np.float32) @ ends.astype(np.float32).T
+                key -= (ends ** 2).sum(axis=1).astype(np.float32)
+                rows, cols = candidates(key, 4 * SCREEN_ULPS * cmat.shape[1] * 2.0 ** -24)
             else:
                 approx = (qmat / qnorm[:, None]).astype(np.float32) @ cunit.T
                 key = approx if order == "desc" else -np.abs(approx)
@@ -221,8 +231,9 @@ def scored_pairs(queries: DataFrame, corpus: DataFrame, k: int | None = None,
 
     ``queries``: query_id, vec. ``corpus``: neighbor_id, vec, label and optionally
     ``row_key`` (unique per corpus row; defaults to neighbor_id), or a
-    :class:`PreparedCorpus`. ``order`` is 'desc' (most similar first) or 'abs_asc'
-    (smallest absolute cosine first).
+    :class:`PreparedCorpus`. ``order`` is 'desc' (most similar first), 'abs_asc'
+    (smallest absolute cosine first) or 'euclidean' (smallest distance first, which then
+    stands in ``similarity``).
     """
     q, c, n_cells = cells(
         queries, corpus, query_block_rows or (PAIR_BLOCK_ROWS if k is None else QUERY_BLOCK_ROWS),
@@ -247,7 +258,7 @@ def cosine_join(queries: DataFrame, corpus: DataFrame) -> DataFrame:
 
 def rank_key(order: str) -> list[Column]:
     sim9 = F.round("similarity", 9)
-    first = sim9.desc() if order == "desc" else F.abs(sim9).asc()
+    first = sim9.desc() if order == "desc" else F.abs(sim9).asc()  # Distances are not negative.
     return [first, F.col("neighbor_id").asc(), F.col("row_key").asc()]
 
 
@@ -255,7 +266,8 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int = 10, order: str = "desc
     """Each query's ``k`` best corpus rows: query_id, rank, neighbor_id, similarity, label.
 
     Ranks are by similarity rounded to 9 decimals (highest first, or smallest absolute
-    value first with ``order='abs_asc'``), then by smaller neighbor_id.
+    value first with ``order='abs_asc'``, smallest distance first with 'euclidean'), then
+    by smaller neighbor_id.
     """
     cands = scored_pairs(queries, corpus, k=k, order=order)
     w = Window.partitionBy("query_id").orderBy(*rank_key(order))

@@ -153,6 +153,17 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a new name, where readers of the folder see it only when it is whole."""
+    parent, name = target.rsplit("/", 1)
+    (from_fs, source_path), (fs, hidden) = _fs_path(spark, source), _fs_path(spark, f"{parent}/_writing-{name}")
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(
+        from_fs, source_path, fs, hidden, False, spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(hidden, _fs_path(spark, target)[1]):
+        raise FileExistsError(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
