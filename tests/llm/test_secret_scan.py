@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -5,33 +6,45 @@ import pytest
 
 from tweetlens.llm.secret_scan import RULES, Rule, Scanner, find_secrets, secret_report
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-HEX = re.compile(r"[0-9a-f]+")
-
-
 def plain_spans(text):
-    found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-    found += [("hex", m.start(), m.end()) for m in HEX.finditer(text) if len(m[0]) >= 16]
-    order = ["assign", "access", "hex"]
-    return sorted(found, key=lambda s: (s[1], order.index(s[0])))
+    """Each rule's regular expression on its own."""
+    found = []
+    for order, rule in enumerate(RULES):
+        flags = re.A | (re.I if rule.any_case else 0)
+        # The least length applies to whole matches, so shorter ones still use up their text.
+        pattern = {"access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}.get(rule.kind, rule.pattern)
+        least = {"access": 18, "hex": 16}.get(rule.kind, rule.least)
+        for m in re.finditer(pattern, text, flags):
+            head = re.match(rule.head, m[0], flags)[0] if rule.head else ""
+            if len(m[0]) - len(head) >= least:
+                found.append((m.start(), order, m.end()))
+    return [(RULES[order].kind, start, end) for start, order, end in sorted(found)]
 
 
 # Made-up strings in the form of credentials; none of them opens anything.
 PARTS = ["password", "PassWd", "secret", "toKen", "api_key", "apikey", "\"", "'", " ", "  ", ":", "=", "==", "abcdef0123456789",
-         "AKIA", "AKIA0123456789ABCD", "x", "Zz9+/_.-=", "é", "\n", "0123456789abcdef0", "tok", "K", "ſecret", "abcdefabcdef"]
+         "AKIA", "AKIA0123456789ABCD", "x", "Zz9+/_.-=", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "eyJ", ".", "bearer ", "Bearer", "mysql", "http", "s", "://", "user:", "pa$$", "@", "host.example",
+         "ghp_", "xoxb-", "AIza", "sk_live_", "rk_test_", "npm_", "SG.", "k3Y" * 7, "k3Y" * 14, "é", "\n", "0123456789abcdef0", "tok", "K", "ſecret", "abcdefabcdef"]
 
 
 def test_spans_equal_those_of_regular_expressions():
     rng, scanner = random.Random(5), Scanner()
-    for _ in range(4000):
-        text = "".join(rng.choice(PARTS) for _ in range(rng.randrange(12)))
+    for _ in range(12000):
+        text = "".join(rng.choice(PARTS) for _ in range(rng.randrange(14)))
         raw = text.encode()
         found = [(RULES[k].kind, len(raw[:a].decode()), len(raw[:b].decode())) for a, k, b in scanner.scan(raw)]
         assert found == plain_spans(text), text
 
 
+def test_base_digest_leaves_out_added_kinds(spark):
+    # Invented credentials.
+    texts = ["hex 0123456789abcdef", "hex 0123456789abcdef Bearer zyxwvutsrqponmlkjihg", "-----BEGIN PRIVATE KEY-----\nQUJD\n"]
+    rows = secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert rows[0].base_sha256 == rows[1].base_sha256 == hashlib.sha256(b"hex:4:20").hexdigest()
+    assert rows[1].spans == "hex:4:20,bearer:21:48"
+    assert (rows[2].spans, rows[2].base_sha256) == ("private_key:0:33", hashlib.sha256(b"").hexdigest())
+
+
 def test_spans_count_code_points(spark):
     # Invented credential.
     rows = spark.createDataFrame([(1, "éé token = 'abcdefghijkl' 0123456789abcdef"), (2, None), (3, "")], "doc_id bigint, text string")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tweetlens.llm.warc import archive_pages, page_of, read_archives, record_urn, write_archives
+from tweetlens.llm.warc import archive_pages, arrow_address, page_of, read_archives, record_urn, write_archives
 
 # Made-up pages: empty, null, repeated and odd payloads.
 PAGES = [
@@ -76,3 +76,10 @@ def test_no_pages_and_no_ids(spark, tmp_path):
     found = archive_pages(unnamed, f"file://{tmp_path}/some").collect()
     assert sorted((str(r.page_id), r.record_type, r.refers_to or 0) for r in found) == [
         ("1", "response", 0), ("None", "response", 0), ("None", "revisit", 1)]
+
+
+def test_addresses_of_other_stores():
+    assert arrow_address("s3a://bucket/a") == "s3://bucket/a"
+    assert arrow_address("hdfs://name:8020/a") == "hdfs://name:8020/a"
+    assert arrow_address("/tmp/a b") == "file:///tmp/a b"
+    assert arrow_address("file:/tmp/a") == "file:/tmp/a"

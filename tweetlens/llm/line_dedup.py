@@ -1,31 +1,29 @@
 """Dropping lines that many documents share.
 
 Two Bloom filters find the suspects: a line's hash goes into the first filter when it is seen
-in a document, and into the second when the first already holds it. Every task fills its own
-pair; only the bits that are set are exchanged, each range of bits is merged by one task, and
-the merged second filter tells which lines may occur in several documents. Only those lines'
-digests are shuffled, to count their documents exactly and to choose the one that keeps the
-line. A filter that is too full costs time, never a wrong result.
+in a document, and into the second when the first already holds it. Hashes are dealt out by
+ranges, a few bytes each, and every range has its own part of the first filter. Both filters
+are sized by what they hold. Only lines in the second filter may occur in several documents,
+and only their digests are shuffled, to count their documents exactly and to choose the one that keeps the
+line. A false alarm of a filter costs time, never a wrong result.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tweetlens.llm.arrays import WHITE_SPACE
-from tweetlens.llm.tables import maybe_in, staged, texts_as_bytes
+from tweetlens.llm.arrays import WHITE_SPACE, mix, pack_integers, unpack_integers
+from tweetlens.llm.tables import has_bit, key_bits, maybe_in, staged, texts_as_bytes
 from tweetlens.session import read_table
 
 LEAST_CHARS = 40
 LEAST_DOCUMENTS = 5
-FILTER_BITS = 1 << 26
-_RANGES = 64
+DOCUMENTS_PER_RANGE = 500_000
 
 
 def line_key(line: bytes) -> bytes:
@@ -44,59 +42,61 @@ def _line_digests(text: bytes, least_chars: int) -> dict[bytes, None]:
     return found
 
 
-def _bits_of(digests: list[bytes], bits: int) -> np.ndarray:
-    """Two bit positions per digest."""
-    return np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2) % np.uint64(bits)
+def _hashes(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), "<u8")[::2]
 
 
-def _fill_filters(least_chars: int, bits: int):
-    """One pair of filters per task, sent as packed ranges that hold any bit."""
+def _deal_hashes(least_chars: int, ranges: int):
+    """The line hashes of each batch by range. Hashes that several of its documents share come
+    twice, and no more often, so a very common line does not fill its range."""
+    limits = np.array([-(-(k << 64) // ranges) for k in range(ranges)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+        for batch in batches:
+            hashes, counts = np.unique(_hashes([d for text in batch.column("text") for d in _line_digests(text.as_py(), least_chars)]),
+                                       return_counts=True)
+            hashes = np.repeat(hashes, np.minimum(counts, 2))
+            cuts = np.append(np.searchsorted(hashes, limits), len(hashes))
+            parts = [(k, int(b - a), pack_integers(np.diff(hashes[a:b], prepend=np.uint64(0))))
+                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.int64(), pa.binary()))],
+                                                 names=["range", "size", "hashes"])
 
-        def has(where: np.ndarray) -> np.ndarray:
-            return (once[where >> 3] >> (where & 7).astype(np.uint8) & 1).all(axis=1)
+    return run
 
-        def put(into: np.ndarray, where: np.ndarray) -> None:
-            np.bitwise_or.at(into, where >> 3, np.left_shift(1, where & 7).astype(np.uint8))
 
-        for batch in batches:
-            digests = [d for text in batch.column("text") for d in _line_digests(text.as_py(), least_chars)]
-            if digests:
-                where = _bits_of(digests, bits).astype(np.int64)
-                _, first, counts = np.unique(where[:, 0] * bits + where[:, 1], return_index=True, return_counts=True)
-                where = where[first]
-                put(twice, where[has(where) | (counts > 1)])
-                put(once, where)
-        size = len(once) // _RANGES
-        parts = [(k, *(zlib.compress(f[k * size:(k + 1) * size].tobytes(), 1) for f in (once, twice)))
-                 for k in range(_RANGES) if once[k * size:(k + 1) * size].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            zip(*parts) if parts else [[]] * 3, (pa.int32(), pa.binary(), pa.binary()))], names=["range", "once", "twice"])
+class BloomFilter:
+    """Sixteen bits per expected hash and two places for each, taken from its two halves."""
 
-    return run
+    def __init__(self, expected: int):
+        self.bits = np.zeros(2 << max(3, expected.bit_length()), np.uint8)
 
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = mix(np.stack((hashes, hashes + np.uint64(1))))
+        return (mixed >> np.uint64(3)) & np.uint64(len(self.bits) - 1), np.left_shift(1, mixed & np.uint64(7)).astype(np.uint8)
 
-def _merge_range(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge one range of bits. A bit set by two tasks counts as seen twice."""
-    once = twice = number = None
-    for batch in parts:
-        for row in batch.to_pylist():
-            number = row["range"]
-            a, b = (np.frombuffer(zlib.decompress(row[c]), np.uint8) for c in ("once", "twice"))
-            once, twice = (a, b) if once is None else (once | a, twice | b | (once & a))
-    if number is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([zlib.compress(twice.tobytes(), 1)])],
-                                         names=["range", "twice"])
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        places, masks = self._places(hashes)
+        return (self.bits[places] & masks != 0).all(axis=0)
 
+    def put(self, hashes: np.ndarray) -> None:
+        np.bitwise_or.at(self.bits, *self._places(hashes))
 
-def _suspects(least_chars: int, bits: int, shared):
+
+def _seen_twice(parts: pa.Table) -> pa.Table:
+    """The hashes of one range that documents seem to share."""
+    sizes = parts["size"].to_pylist()
+    once, found = BloomFilter(sum(sizes)), [np.zeros(0, np.uint64)]
+    for size, packed in zip(sizes, parts["hashes"]):
+        hashes, counts = np.unique(np.cumsum(unpack_integers(packed.as_py(), size), dtype=np.uint64), return_counts=True)
+        found.append(hashes[(counts > 1) | once.holds(hashes)])
+        once.put(hashes)
+    return pa.table({"hash": np.unique(np.concatenate(found)).view(np.int64)})
+
+
+def _suspects(least_chars: int, twice):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = np.zeros(bits // 8, np.uint8)
-        size = len(twice) // _RANGES
-        for number, packed in shared.value:
-            twice[number * size:(number + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
         for batch in batches:
             ids, digests = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -104,26 +104,23 @@ def _suspects(least_chars: int, bits: int, shared):
                 ids += [doc_id] * len(found)
                 digests += found
             if digests:
-                where = _bits_of(digests, bits).astype(np.int64)
-                chosen = np.flatnonzero((twice[where >> 3] >> (where & 7).astype(np.uint8) & 1).all(axis=1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()).take(pa.array(chosen)), pa.array(digests, pa.binary()).take(pa.array(chosen))],
-                    names=["doc_id", "line"])
+                chosen = pa.array(np.flatnonzero(has_bit(twice.value, _hashes(digests))))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()).take(chosen), pa.array(digests, pa.binary()).take(chosen)],
+                                                 names=["doc_id", "line"])
 
     return run
 
 
 def shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS,
-                 filter_bits: int = FILTER_BITS) -> DataFrame:
+                 documents_per_range: int = DOCUMENTS_PER_RANGE) -> DataFrame:
     """The lines each document must drop: doc_id and ``lines``, an array of line digests."""
-    texts = texts_as_bytes(docs)
-    merged = (
-        texts.mapInArrow(_fill_filters(least_chars, filter_bits), "range int, once binary, twice binary")
-        .repartitionById(_RANGES, "range").mapInArrow(_merge_range, "range int, twice binary")
-    )
-    # At most filter_bits / 8 bytes, whatever the number of documents.
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in merged.collect()])
-    suspects = staged(texts.mapInArrow(_suspects(least_chars, filter_bits, shared), "doc_id bigint, line binary"), "suspects")
+    spark, texts = docs.sparkSession, texts_as_bytes(docs)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // documents_per_range)
+    repeated = staged(
+        texts.mapInArrow(_deal_hashes(least_chars, ranges), "range int, size bigint, hashes binary")
+        .groupBy("range").applyInArrow(_seen_twice, "hash bigint"), "repeated")
+    twice = spark.sparkContext.broadcast(key_bits(repeated))
+    suspects = staged(texts.mapInArrow(_suspects(least_chars, twice), "doc_id bigint, line binary"), "suspects")
     confirmed = suspects.groupBy("line").agg(
         F.count("*").alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= least_documents)
     return (suspects.join(confirmed, "line").where("not doc_id <=> keeper")
@@ -148,7 +145,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS,
-                      filter_bits: int = FILTER_BITS) -> DataFrame:
+                      documents_per_range: int = DOCUMENTS_PER_RANGE) -> DataFrame:
     """Every document without the long lines that many documents share.
 
     Lines are equal when they are so without white space at their ends and with A-Z
@@ -162,7 +159,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     unless all its holders lack an id. An empty table gives an empty one.
     """
     texts = texts_as_bytes(docs)
-    drops = staged(shared_lines(docs, least_chars, least_documents, filter_bits), "drops")
+    drops = staged(shared_lines(docs, least_chars, least_documents, documents_per_range), "drops")
     # Texts without a shared line, which are most, need no join.
     suspect = maybe_in(texts["doc_id"], drops)
     both = texts.where(~suspect).withColumn("lines", F.lit(None).cast("array<binary>")).union(

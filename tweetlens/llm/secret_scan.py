@@ -28,22 +28,49 @@ _parser, _codes = re._parser, re._constants
 class Rule:
     """A kind of secret. ``pattern`` may use literals, sets, groups, alternatives and repeats.
     ``head`` matches what precedes the secret value in a match, and values of fewer than
-    ``least`` bytes are no secrets; such a match still uses up its text."""
+    ``least`` bytes are no secrets; such a match still uses up its text. ``sign``, if any, is a
+    short pattern that begins every match and always leads to one. The common automaton then
+    looks for the sign only, which keeps it small with many rules."""
 
     kind: str
     pattern: str
     head: str = ""
     least: int = 0
     any_case: bool = False
+    sign: str = ""
+
+    @property
+    def sought(self) -> str:
+        return self.sign or self.pattern
 
 
-# An assigned password or key, a cloud access key and a long hexadecimal string.
 _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-RULES = (
-    Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]+", _ASSIGNED, 12, any_case=True),
-    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+_BEARER = r"bearer\x20+"
+def _prefixed(kind: str, prefix: str, run: str, least: int) -> Rule:
+    """A prefix and one or more characters of a set, ``least`` in all."""
+    return Rule(kind, f"{prefix}{run}+", least=least, sign=prefix + run)
+
+
+# An assigned password or key, a cloud access key and a long hexadecimal string.
+BASE_RULES = (
+    Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]+", _ASSIGNED, 12, any_case=True, sign=_ASSIGNED + r"[A-Za-z0-9+/_.=-]"),
+    _prefixed("access", "AKIA", "[A-Z0-9]", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+_KEY_BLOCK = r"-----BEGIN\x20((RSA|DSA|EC|OPENSSH|ENCRYPTED)\x20)?PRIVATE\x20KEY-----"
+# Private key blocks, signed web tokens, bearer headers, and the keys that well-known services
+# issue with a prefix of their own.
+RULES = BASE_RULES + (
+    Rule("private_key", _KEY_BLOCK + r"[A-Za-z0-9+/=\x0A\x0D]*", sign=_KEY_BLOCK),
+    _prefixed("web_token", "eyJ", "[A-Za-z0-9_.-]", 40),
+    Rule("bearer", _BEARER + r"[A-Za-z0-9._~+/=-]+", _BEARER, 16, any_case=True, sign=_BEARER + r"[A-Za-z0-9._~+/=-]"),
+    _prefixed("code_host", "gh[pousr]_", "[A-Za-z0-9]", 40),
+    _prefixed("chat", "xox[abprs]-", "[A-Za-z0-9-]", 20),
+    _prefixed("maps", "AIza", "[A-Za-z0-9_-]", 39),
+    _prefixed("payment", "(sk|rk)_(live|test)_", "[A-Za-z0-9]", 24),
+    _prefixed("package", "npm_", "[A-Za-z0-9]", 40),
+    _prefixed("mail", r"SG\.", "[A-Za-z0-9_.-]", 60),
+)
 
 
 class _Places:
@@ -192,9 +219,9 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
-        self._search = Automaton([(r.pattern, r.any_case) for r in rules], anywhere=True)
+        self._search = Automaton([(r.sought, r.any_case) for r in rules], anywhere=True)
         self._single = [
-            (Automaton([(r.pattern, r.any_case)], anywhere=False, backwards=True),
+            (Automaton([(r.sought, r.any_case)], anywhere=False, backwards=True),
              Automaton([(r.pattern, r.any_case)], anywhere=False),
              Automaton([(r.head, r.any_case)], anywhere=False) if r.head else None) for r in rules]
 
@@ -269,12 +296,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """Per document the number of spans of each kind, the spans as text and their SHA-256."""
-    listed = "array_join(transform(spans, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
+    """Per document the number of spans of the three base kinds, their SHA-256 as text, and the
+    spans of all kinds."""
+    base = ", ".join(f"'{rule.kind}'" for rule in BASE_RULES)
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
+
     count = "cast(size(filter(spans, s -> s.kind = '{0}')) as bigint) as n_{0}"
     return find_secrets(docs).selectExpr(
-        "doc_id", *[count.format(rule.kind) for rule in RULES],
-        f"sha2({listed}, 256) as base_sha256", f"{listed} as spans")
+        "doc_id", *[count.format(rule.kind) for rule in BASE_RULES],
+        f"sha2({listed(f'filter(spans, s -> s.kind in ({base}))')}, 256) as base_sha256", f"{listed('spans')} as spans")
 
 
 def secret_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,11 +71,32 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return packer.compress("\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+# Addresses as Hadoop writes them, and the schemes PyArrow has for the same stores.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_address(folder: str) -> str:
+    """The address of ``folder`` for PyArrow; a path without scheme is a local one."""
+    scheme, found, rest = folder.partition("://")
+    if found:
+        return f"{_SCHEMES.get(scheme.lower(), scheme)}://{rest}"
+    return folder if folder.startswith("file:") else f"file://{folder}"
+
+
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``folder``, and the folder's path in it.
+
+    Object stores take their credentials from the machine's environment or role, as Hadoop's
+    own settings do not reach PyArrow.
+    """
+    return fs.FileSystem.from_uri(arrow_address(folder))
+
+
 class _RollingFiles:
     """Files ``<stem>-00000.warc.gz`` and so on, each renamed into place when it is whole."""
 
     def __init__(self, folder: str, stem: str, roll_bytes: int):
-        self.store, self.folder = fs.FileSystem.from_uri(folder)
+        self.store, self.folder = open_store(folder)
         self.stem, self.roll_bytes, self.names = stem, roll_bytes, []
         self.out, self.size = None, 0
 
@@ -156,7 +177,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0,
         .repartitionByRange(parts, "page_id")
         .sortWithinPartitions("page_id", F.col("refers_to").isNull(), "url", "payload")
     )
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     store.create_dir(root)
     written = everything.mapInArrow(_write_range(folder, roll_bytes, date), "files bigint").agg(F.sum("files")).first()[0]
     with store.open_output_stream(f"{root}/complete.json") as out:
@@ -166,7 +187,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0,
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The names (``file``) of the archives of a completely written ``folder``."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     with store.open_input_stream(f"{root}/complete.json") as mark:
         if not json.loads(mark.read())["files"]:
             return spark.createDataFrame([], "file string")
@@ -220,7 +241,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
     record_type, payload_bytes, payload_digest, refers_to and payload (null for revisits)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         for names in batches:
             for name in names["file"]:
                 rows, size = [], 0
@@ -247,7 +268,5 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all ``pages`` below the shared work folder; what the archives then hold."""
     folder = scratch_path(spark, "warc")
-    if "://" not in folder:
-        folder = f"file://{folder}"
     return archive_pages(read_table(spark, data_dir, "pages"), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
