@@ -116,10 +116,15 @@ def _mine(lengths: range, pairs, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                every = [keys for length, _, keys in _Shard(row).phrases(lengths[-1], pairs and pairs.value) if length in lengths]
-                keys, counts = np.unique(np.concatenate(every), return_counts=True)
-                found = counts >= row["support"]
-                keys, over = keys[found], (counts[found] - row["support"] + 1).astype(np.uint64)
+                named = []
+                for length, _, keys in _Shard(row).phrases(lengths[-1], pairs and pairs.value):
+                    if length in lengths:
+                        keys, counts = np.unique(keys, return_counts=True)
+                        found = counts >= row["support"]
+                        named.append((keys[found], (counts[found] - row["support"] + 1).astype(np.uint64)))
+                keys, over = (np.concatenate(part) for part in zip(*named))
+                order = np.argsort(keys)
+                keys, over = keys[order], over[order]
                 cuts = np.append(np.searchsorted(keys, limits), len(keys))
                 parts = [(k, row["missed"], int(b - a), pack_integers(np.diff(keys[a:b], prepend=_U(0))), pack_integers(over[a:b]))
                          for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
