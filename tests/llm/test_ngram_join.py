@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.plain import components, shingles
+from tweetlens.llm.components import connected_components
 from tweetlens.llm.ngram_join import first_shingles, keep_one_of_similar, link_sets, similar_components
 
 
@@ -35,6 +36,33 @@ def test_a_group_that_needs_several_tiles(spark):
     assert found == components(dict(rows))
 
 
+def test_a_group_of_many_sizes(spark):
+    """Texts that share a passage: some families grow by a fifth at a time, others stay apart."""
+    rng = random.Random(5)
+    rows = []
+    for family in range(12):
+        passage = [f"p{k}" for k in range(40)]
+        own = [f"f{family}w{k}" for k in range(400)]
+        for step in range(16):
+            words = passage + own[:int(20 * 1.2 ** step)]
+            words[rng.randrange(len(words))] = f"x{family}y{step}"
+            rows.append((len(rows), " ".join(words)))
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in similar_components(frame, tile_sets=32, shingles_per_bucket=1000).collect()}
+    wanted = components(dict(rows))
+    assert found == wanted
+    assert 12 < len(set(wanted.values())) < len(rows)
+
+
+def test_components_of_a_hub_and_a_chain(spark):
+    hub = [(500, k) for k in range(501, 900)]
+    chain = [(k, k + 1) for k in range(30)]
+    edges = spark.createDataFrame(hub + chain + [(7, 7), (None, 3)], "a bigint, b bigint")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {k: 500 for k in range(500, 900)} | {k: 0 for k in range(31)}
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 17, 128, 1000])
 def test_linking_sets_share_a_first_shingle(size):
     rng = np.random.default_rng(size)

@@ -7,6 +7,22 @@ from pyspark.sql import DataFrame, functions as F
 from tweetlens.llm.tables import staged
 
 
+HUB_SHARE = 0.002
+
+
+def _with_least(rows: DataFrame, node: str, other: str, links: int) -> DataFrame:
+    """``rows`` with the smallest ``other`` of their ``node`` as ``least``.
+
+    A node with more than ``HUB_SHARE`` of all links is a hub. As a link has two ends, there
+    are at most 2 / ``HUB_SHARE`` hubs. They are broadcast, so their rows need no shuffle.
+    """
+    least = rows.groupBy(node).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
+    is_hub = F.col("degree") > HUB_SHARE * links
+    hubs = F.broadcast(least.where(is_hub).drop("degree"))
+    others = rows.join(hubs, node, "left_anti").join(least.where(~is_hub).drop("degree"), node)
+    return rows.join(hubs, node).unionByName(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``a`` and ``b``, any order) with the smallest
     node of its component: columns ``node`` and ``component``.
@@ -21,17 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .where("a is not null and b is not null and high > low").distinct()
     )
-    links, before = staged(links, "links"), None
+    links = staged(links, "links")
+    count, before = links.count(), None
     while True:
         both = links.union(links.select("low", "high")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
         handed = (
-            both.join(least, "node").where("other > node")
+            _with_least(both, "node", "other", count).where("other > node")
             .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
         )
-        least = handed.groupBy("high").agg(F.min("low").alias("least"))
         links = staged(
-            handed.join(least, "high")
+            _with_least(handed, "high", "low", count)
             .select(F.explode(F.array(
                 F.struct("high", F.col("least").alias("low")),
                 F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
@@ -39,6 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "links",
         )
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        count = state[0]
         if state == before:
             break
         before = state

@@ -8,25 +8,28 @@ Two documents link when their sets A and B of five-word shingles satisfy
    Of these, a document's keys are the ones that other documents hold too. Most documents
    have none, however many passages they share with others. Only documents that are
    connected through shared keys can link.
-2. *Tiles.* The connected documents, one per distinct set, are ordered by set size and cut
-   into tiles. In a tile, each set is compared with the sets in the band of sizes that it
-   can link with. Hashed bitmaps come first: every bit that only one set has stands for at
-   least one shingle that the other lacks, which bounds the overlap from above. What the
-   bound leaves is decided by intersecting the sorted arrays.
-3. *Large groups.* A group that needs several tiles is first compared inside its tiles, with
-   some common members in each. Only documents that this leaves outside the group's main
-   component are then compared with all tiles.
+2. *Tiles.* The connected documents, one per distinct set, are dealt into tiles. A group that
+   is too large for one tile is cut into bands of set sizes; sets that link are in the same
+   band or in neighbouring ones, which share a tile. In a tile, each set is compared with
+   those of the sizes that it can link with. Hashed bitmaps come first: every bit that only
+   one set has stands for at least one shingle that the other lacks, which bounds the overlap
+   from above. What the bound leaves is decided by intersecting the sorted arrays.
+3. *Large bands.* A band that needs several tiles is first compared inside its tiles, with
+   some common members in each. This connects most of what links. Only the keys whose holders
+   are still in different parts are left open, and only their holders are compared again,
+   each with those that it is connected to by open keys.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tweetlens.llm.arrays import pack_integers, row_blocks, runs_of_equal, shingle_sets, text_bytes, unpack_integers
 from tweetlens.llm.components import connected_components
@@ -38,6 +41,8 @@ FREQUENT_SHARE = 0.01
 TILE_SETS = 4096
 SHINGLES_PER_SET = 4096
 COMMON_SETS = 32
+# Sizes of linking sets differ at most by a factor of 5/4; a little more allows for rounding.
+BAND_RATIO = 1.2501
 _BITMAP_WORDS = 1 << 22
 _BLOCK_BYTES = 8 << 20
 _U = np.uint64
@@ -180,8 +185,8 @@ def _choose_keys(bucket: pa.Table) -> pa.Table:
     return pa.table({"key": keys[chosen], "doc_id": ids[chosen]})
 
 
-def _candidate_clusters(texts: DataFrame, sets: DataFrame, shingles_per_bucket: int) -> DataFrame:
-    """Documents that are connected through shared keys: ``node`` and ``component``."""
+def _shared_keys(texts: DataFrame, sets: DataFrame, shingles_per_bucket: int) -> DataFrame:
+    """The keys of all documents that have some: ``key`` and ``doc_id``."""
     context = texts.sparkSession.sparkContext
     total = sets.agg(F.sum("n_shingles"), F.count("*")).first()
     # Fewer than mean set size / FREQUENT_SHARE shingles can be in so many documents.
@@ -192,15 +197,20 @@ def _candidate_clusters(texts: DataFrame, sets: DataFrame, shingles_per_bucket:
     frequent = context.broadcast(np.sort(np.array([r[0] for r in frequent], np.int64).view(np.uint64)).tobytes())
     buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                   (total[0] or 0) // shingles_per_bucket + 1)
-    keys = staged(
+    return staged(
         texts.mapInArrow(_shingle_batches(frequent, buckets),
                          "bucket int, n_shingles int, n_ids int, shingles binary, places binary, ids binary, "
                          "sizes binary, often binary, sure binary")
         .groupBy("bucket").applyInArrow(
             _count_bucket(buckets), "bucket int, n int, keys binary, ids binary, spare binary, counts binary")
         .groupBy("bucket").applyInArrow(_choose_keys, "key bigint, doc_id bigint"), "keys")
+
+
+def _connected_by(keys: DataFrame) -> DataFrame:
+    """Number the groups of documents that are connected through shared keys: ``doc_id`` and ``cluster``."""
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
-    return connected_components(keys.join(leaders, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
+    links = keys.join(leaders, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    return connected_components(links).toDF("doc_id", "cluster")
 
 
 def _bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
@@ -252,47 +262,73 @@ def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
 
 
 def _tile_links(docs: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Compare the texts of ``docs`` as ``tiles`` (doc_id, part, cluster, tile) deals them out."""
+    """Compare the texts of ``docs`` as ``tiles`` (doc_id, part, cluster, band, tile) deals them out."""
     tiles = staged(tiles, "tiles")
-    dealt = docs.where(maybe_in(docs["doc_id"], tiles)).join(tiles, "doc_id").select("cluster", "tile", "doc_id", "part", "text")
-    return staged(dealt.groupBy("cluster", "tile").applyInPandas(_link_tile, "a bigint, b bigint"), "links")
+    dealt = docs.where(maybe_in(docs["doc_id"], tiles)).join(tiles, "doc_id").select(*_GROUP, "tile", "doc_id", "part", "text")
+    return staged(dealt.groupBy(*_GROUP, "tile").applyInPandas(_link_tile, "a bigint, b bigint"), "links")
 
 
-def _verified_links(docs: DataFrame, members: DataFrame, tile_sets: int) -> DataFrame:
-    """Links among ``members`` (doc_id, cluster, n_shingles), enough of them to connect all that link."""
-    # A tile holds tile_sets documents, or fewer when they are long.
+_GROUP = ("cluster", "band")
+
+
+def _with_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
+    """Add ``tiles``, the number of tiles that each cluster and band needs. A tile holds
+    ``tile_sets`` documents, or fewer when they are long."""
     load = F.greatest(F.count("*"), F.sum("n_shingles") / SHINGLES_PER_SET)
-    sizes = members.groupBy("cluster").agg(F.ceil(load / tile_sets).cast("int").alias("tiles"))
-    members = staged(members.join(sizes.where("tiles > 1"), "cluster", "left")
-                     .withColumn("tiles", F.coalesce("tiles", F.lit(1))), "members")
-    home = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+    several = members.groupBy(*_GROUP).agg(F.ceil(load / tile_sets).cast("int").alias("tiles")).where("tiles > 1")
+    return members.join(several, [*_GROUP], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+
+
+def _home() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, keys: DataFrame, tile_sets: int) -> DataFrame:
+    """Links among ``members`` (doc_id, cluster, n_shingles), enough of them to connect all that link."""
+    whole = staged(_with_tiles(members.withColumn("band", F.lit(0)), tile_sets), "members")
+    # Each set is dealt to its own band and to the one below, where it meets somewhat smaller sets.
+    band = F.floor(F.log("n_shingles") / math.log(BAND_RATIO)).cast("int")
+    banded = _with_tiles(
+        whole.where("tiles > 1").drop("tiles").withColumn("band", F.explode(F.array(band - 1, band))), tile_sets)
+    members = staged(whole.where("tiles = 1").unionByName(banded), "bands")
     large = members.where("tiles > 1")
-    # Common members: about COMMON_SETS documents of each large cluster, chosen by their hash.
+    # Common members: about COMMON_SETS documents of each large band, chosen by their hash.
     common = large.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.col("tiles") * (tile_sets // COMMON_SETS)) == 0)
-    dealt = members.select("cluster", "doc_id", F.col("doc_id").alias("part"), home.alias("tile")).union(
-        common.select("cluster", "doc_id", "doc_id", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))).distinct()
+    dealt = members.select(*_GROUP, "doc_id", F.col("doc_id").alias("part"), _home().alias("tile")).union(
+        common.select(*_GROUP, "doc_id", "doc_id", _each("tiles"))).distinct()
     links = _tile_links(docs, dealt)
-    if large.isEmpty():
-        return links
-    parts = connected_components(links)
+    return links if large.isEmpty() else links.union(_links_between_parts(docs, large, keys, links, tile_sets))
+
+
+def _links_between_parts(
+    docs: DataFrame, members: DataFrame, keys: DataFrame, links: DataFrame, tile_sets: int,
+) -> DataFrame:
+    """Links among ``members`` that join what ``links`` leaves in different parts."""
+    parts = connected_components(links).toDF("doc_id", "part")
+    members = members.select("doc_id", "band", "n_shingles").join(parts, "doc_id", "left").withColumn(
+        "part", F.coalesce("part", "doc_id"))
+    held = staged(keys.join(members, "doc_id"), "held")
+    still_open = held.groupBy("key", "band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    held = staged(held.join(still_open, ["key", "band"], "left_semi"), "open")
     placed = staged(
-        large.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("part", F.coalesce("component", "doc_id")).drop("component"), "parts")
-    counts = placed.groupBy("cluster", "part").count()
-    main = counts.groupBy("cluster").agg(F.max_by("part", "count").alias("main"))
-    placed = placed.join(main, "cluster")
-    rest = placed.where("part <> main").withColumn(
-        "slice", F.floor((F.row_number().over(Window.partitionBy("cluster", home).orderBy("doc_id")) - 1)
-                         * F.col("tiles") / tile_sets).cast("int"))
-    slices = rest.groupBy("cluster").agg((F.max("slice") + 1).alias("slices"))
-    number = F.col("tile") * F.col("slices") + F.col("slice")
-    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    rest_everywhere = rest.join(slices, "cluster").select("cluster", "doc_id", "part", "slices", "slice", each_tile)
-    all_at_home = placed.join(slices, "cluster").select(
-        "cluster", "doc_id", "part", "slices", home.alias("tile"), each_slice)
-    again = rest_everywhere.unionByName(all_at_home).select("cluster", "doc_id", "part", number.alias("tile")).distinct()
-    return links.union(_tile_links(docs, again))
+        _with_tiles(held.drop("key").distinct().join(_connected_by(held.select("key", "doc_id").distinct()), "doc_id"),
+                    tile_sets), "parts")
+    # Members of a group's largest part meet the others only; these are cut into slices.
+    main = placed.groupBy(*_GROUP, "part").count().groupBy(*_GROUP).agg(F.max_by("part", "count").alias("main"))
+    position = F.row_number().over(Window.partitionBy(*_GROUP, _home()).orderBy("doc_id")) - 1
+    rest = placed.join(main, [*_GROUP]).where("part <> main").withColumn(
+        "slice", F.floor(position * F.col("tiles") / tile_sets).cast("int"))
+    slices = rest.groupBy(*_GROUP).agg((F.max("slice") + 1).alias("slices"))
+    columns = (*_GROUP, "doc_id", "part", "slices")
+    everywhere = rest.join(slices, [*_GROUP]).select(*columns, "slice", _each("tiles").alias("tile"))
+    at_home = placed.join(slices, [*_GROUP]).select(*columns, _each("slices").alias("slice"), _home().alias("tile"))
+    again = everywhere.union(at_home).select(
+        *_GROUP, "doc_id", "part", (F.col("tile") * F.col("slices") + F.col("slice")).alias("tile")).distinct()
+    return _tile_links(docs, again)
 
 
 def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, shingles_per_bucket: int = SHINGLES_PER_BUCKET) -> DataFrame:
@@ -312,14 +348,14 @@ def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, shingles_per
         _set_batches, "doc_id bigint, n_shingles bigint, set_digest binary, "
                       "frequent array<struct<shingle:bigint,documents:bigint>>"), "sets")
     texts = rows.where("doc_id is not null")
-    clusters = _candidate_clusters(texts, sets, shingles_per_bucket).withColumnRenamed("component", "cluster")
+    keys = _shared_keys(texts, sets, shingles_per_bucket)
     # One document per distinct set speaks for its copies.
     speakers = sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     speakers = staged(speakers, "speakers")
-    members = speakers.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "cluster", "n_shingles")
+    members = speakers.join(_connected_by(keys), "doc_id").select("doc_id", "cluster", "n_shingles")
     several = members.groupBy("cluster").count().where("count > 1").select("cluster")
-    links = _verified_links(texts, staged(members.join(several, "cluster", "left_semi"), "members"), tile_sets)
+    links = _verified_links(texts, staged(members.join(several, "cluster", "left_semi"), "clusters"), keys, tile_sets)
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     # Documents with neither copies nor links need no look-up.
     known = speakers.join(components, "doc_id", "left").where("copies > 1 or component is not null").select(
@@ -330,7 +366,10 @@ def similar_components(docs: DataFrame, tile_sets: int = TILE_SETS, shingles_per
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest doc_id of each component of similar documents, and all
-    documents that resemble no other; all columns stay."""
+    documents that resemble no other; all columns stay.
+
+    Documents with a null or empty text, and rows without doc_id, stay. Rows that share a
+    doc_id are one document, and stay or go together. An empty table gives an empty one."""
     found = staged(similar_components(docs), "components")
     return without_documents(docs, found.where("doc_id <> component_id"))
 
