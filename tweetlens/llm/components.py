@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame, functions as F
 from tweetlens.llm.tables import staged
 
 
-HUB_SHARE = 0.002
+def _with_least(rows: DataFrame, node: str, other: str) -> DataFrame:
+    """``rows``, a written table, with the smallest ``other`` of their ``node`` as ``least``.
 
-
-def _with_least(rows: DataFrame, node: str, other: str, links: int) -> DataFrame:
-    """``rows`` with the smallest ``other`` of their ``node`` as ``least``.
-
-    A node with more than ``HUB_SHARE`` of all links is a hub. As a link has two ends, there
-    are at most 2 / ``HUB_SHARE`` hubs. They are broadcast, so their rows need no shuffle.
+    The minima are written as well. Spark then knows their size and broadcasts them when they
+    are small. Otherwise it shuffles both sides anew, and can split the partitions of hubs.
     """
-    least = rows.groupBy(node).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
-    is_hub = F.col("degree") > HUB_SHARE * links
-    hubs = F.broadcast(least.where(is_hub).drop("degree"))
-    others = rows.join(hubs, node, "left_anti").join(least.where(~is_hub).drop("degree"), node)
-    return rows.join(hubs, node).unionByName(others)
+    return rows.join(staged(rows.groupBy(node).agg(F.min(other).alias("least")), "least"), node)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,16 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .where("a is not null and b is not null and high > low").distinct()
     )
-    links = staged(links, "links")
-    count, before = links.count(), None
+    links, before = staged(links, "links"), None
     while True:
         both = links.union(links.select("low", "high")).toDF("node", "other")
-        handed = (
-            _with_least(both, "node", "other", count).where("other > node")
-            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
-        )
+        handed = staged(
+            _with_least(both, "node", "other").where("other > node")
+            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct(), "handed")
         links = staged(
-            _with_least(handed, "high", "low", count)
+            _with_least(handed, "high", "low")
             .select(F.explode(F.array(
                 F.struct("high", F.col("least").alias("low")),
                 F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
@@ -54,7 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "links",
         )
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        count = state[0]
         if state == before:
             break
         before = state
