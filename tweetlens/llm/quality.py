@@ -118,7 +118,10 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: AdditiveModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores ``keep_from`` or more."""
+    """The rows of ``docs``, with all columns, whose text scores ``keep_from`` or more.
+
+    Null texts score as empty ones. Each row is judged by its own text, so repeated rows stay or
+    go alike. An empty table gives an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
