@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tweetlens.operators import knn
 from tweetlens.operators.cleaning import clean_text
 from tweetlens.operators.models import fit_or_load
 from tweetlens.plans.workflow import neighbour_table, score_feed_to_csv, score_feed_with_restart, score_live_feed
@@ -71,6 +72,25 @@ def test_stream_output_equals_batch_scoring(spark, setup):
     assert len(set(r["stamp"] for r in rows)) >= 1
 
 
+def test_neighbours_are_searched_once(spark, setup, monkeypatch):
+    _, models, table, _ = setup
+    searches, cell_function = spark.sparkContext.accumulator(0), knn._cell_function
+
+    def counting(k, order):
+        score = cell_function(k, order)
+
+        def counted(queries, corpus):
+            searches.add(len(queries) * len(corpus))
+            return score(queries, corpus)
+
+        return counted
+
+    monkeypatch.setattr(knn, "_cell_function", counting)
+    lines = spark.createDataFrame([("love great today",), ("hate awful home",)], "text string")
+    assert len(score_lines(models, lines, table)[0].collect()) == 2
+    assert searches.value == 2 * table.count()
+
+
 def test_live_run_equals_batch_scoring(spark, setup):
     folder, models, table, source = setup
     out = score_live_feed(spark, source, models, table, f"{folder}/live/out", f"{folder}/live/ck",
