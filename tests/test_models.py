@@ -5,10 +5,12 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tweetlens.operators.features import embed, fit_word2vec, word_vectors
-from tweetlens.operators.models import fit_or_load
+from tweetlens.operators.models import fit_or_load, with_forest_scores
 from tweetlens.operators.split import train_test_split
 
 POSITIVE = "love great happy awesome wonderful".split()
@@ -91,3 +93,19 @@ def test_new_embedding_retrains_classifiers(spark, store):
     delete_path(spark, f"{folder}/word2vec")
     third = fit_or_load(spark, folder, train, parallelism=2, **small)
     assert all(third.trained.values())
+
+
+def test_cut_forests_score_like_forests_grown_that_small(spark):
+    rows = spark.range(0, 600, numPartitions=2).select(
+        "id", (F.rand(3) + F.col("id") % 2 > 0.9).cast("double").alias("label"),
+        array_to_vector(F.array(F.rand(1) + F.col("id") % 2, F.rand(2), F.rand(4))).alias("features")).persist()
+    grid = [(2, 6), (6, 6), (6, 2)]
+    grow = RandomForestClassifier(seed=7, numTrees=6)
+    deep, flat = (grow.fit(rows, {grow.maxDepth: depth}) for depth in (6, 2))
+    got = np.array([r["scores"] for r in with_forest_scores(deep, rows, grid).orderBy("id").collect()])
+
+    def by_mllib(model):
+        return np.array([r[0] for r in model.transform(rows).orderBy("id").select(vector_to_array("probability")[1]).collect()])
+
+    assert np.allclose(got[:, 0], by_mllib(flat)) and np.allclose(got[:, 1], by_mllib(deep))
+    assert np.allclose(got[:, 2], (by_mllib(deep.trees[0]) + by_mllib(deep.trees[1])) / 2)
