@@ -95,6 +95,15 @@ def test_new_embedding_retrains_classifiers(spark, store):
     assert all(third.trained.values())
 
 
+def test_only_the_named_models_are_trained(spark, corpus):
+    folder = tempfile.mkdtemp(prefix="tweetlens-models-")
+    vectors = fit_or_load(spark, folder, corpus, classifiers=())
+    assert vectors.trained == {"word2vec": True} and vectors.logreg is None and vectors.forest is None
+    linear = fit_or_load(spark, folder, corpus, logreg_grid=[(0.01, True)], classifiers=("logreg",))
+    assert linear.trained == {"word2vec": False, "logreg": True} and linear.forest is None
+    assert linear.word2vec.uid == vectors.word2vec.uid
+
+
 def test_cut_forests_score_like_forests_grown_that_small(spark):
     rows = spark.range(0, 600, numPartitions=2).select(
         "id", (F.rand(3) + F.col("id") % 2 > 0.9).cast("double").alias("label"),
