@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain import lower
-from tweetlens.llm.phrases import collocations
+from tweetlens.llm.phrases import collocations, key_filter, passes
 
 SCHEMA = "text string, lang string, phrase string, count int, n int"
 
@@ -61,3 +62,11 @@ def test_missing_rows(spark):
     docs = spark.createDataFrame(made_up(0), SCHEMA)
     assert collocations(docs.where("false"), F.col("lang")).count() == 0
     assert collocations(docs.where("lang = 'rare' or lang is null"), F.col("lang")).count() == 0
+
+
+def test_few_other_keys_pass_the_filter(spark):
+    keys = np.random.default_rng(5).integers(0, 2**64, 220_000, np.uint64)
+    known, others = keys[:20_000], keys[20_000:]
+    bits = key_filter(spark.createDataFrame([(k,) for k in known.view(np.int64).tolist()], "key bigint"))
+    assert passes(bits, known).all()
+    assert passes(bits, others).mean() < 0.01

@@ -73,6 +73,17 @@ def _shard_batches(words_per_shard: int):
     return run
 
 
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit map in which each ``key`` sets two bits, one by each half, so that :func:`passes`
+    lets hardly any other key through."""
+    return key_bits(keys.select(F.explode(F.array("key", F.shiftrightunsigned("key", 32)))))
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the unsigned ``keys`` have both bits set in a map of :func:`key_filter`."""
+    return has_bit(bits, keys) & has_bit(bits, keys >> _U(32))
+
+
 class _Shard:
     """One shard's words, and the places and keys of its phrases of growing length."""
 
@@ -84,7 +95,7 @@ class _Shard:
 
     def phrases(self, longest: int, pairs: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(length, places, keys) of all phrases; with ``pairs``, only of those whose pairs
-        have their bit set there."""
+        pass that filter."""
         places = np.flatnonzero(self.words)
         keys = self.hashes[self.words[places]]
         yield 1, places, keys
@@ -94,7 +105,7 @@ class _Shard:
             keys = mix(keys[follows] * _U(0xD1342543DE82EF95) + self.hashes[self.words[places[follows] + length - 1]])
             places = places[follows]
             if length == 2 and pairs is not None:
-                known = has_bit(pairs, keys)
+                known = passes(pairs, keys)
                 places, keys = places[known], keys[known]
             yield length, places, keys
 
@@ -159,7 +170,7 @@ def _count(lengths: range, pairs, candidates):
                 shard = _Shard(row)
                 for length, places, keys in shard.phrases(lengths[-1], pairs and pairs.value):
                     if length in lengths:
-                        phrases, counts = shard.spelt(places[has_bit(candidates.value, keys)], length)
+                        phrases, counts = shard.spelt(places[passes(candidates.value, keys)], length)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([row["lang"]] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
                              pa.array([length] * len(phrases), pa.int32()), counts.astype(np.int64)],
@@ -191,7 +202,7 @@ def frequent_phrases(docs: DataFrame, lang: Column, least_count: int = LEAST_COU
         candidates = staged(
             mined.mapInArrow(_mine(lengths, pairs, buckets), "bucket int, missed bigint, size bigint, keys binary, over binary")
             .groupBy("bucket").applyInArrow(_unite(least_count), "key bigint"), "candidates")
-        shared = spark.sparkContext.broadcast(key_bits(candidates))
+        shared = spark.sparkContext.broadcast(key_filter(candidates))
         return staged(
             mined.mapInArrow(_count(lengths, pairs, shared), "lang string, phrase string, length int, count bigint")
             .groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count), "phrases"), shared
