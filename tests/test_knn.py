@@ -113,3 +113,25 @@ def test_cells_of_all_pairs_stay_small(spark):
     sizes = q.groupBy(*keys).agg(F.count("*").alias("nq")).join(c.groupBy(*keys).agg(F.count("*").alias("nc")), keys)
     found = sizes.agg(F.max(F.col("nq") * F.col("nc")), F.sum(F.col("nq") * F.col("nc"))).first()
     assert found[0] <= 1_300_000 and found[1] == 15_000_000
+
+
+def _plain_best(query, rows, k, order):
+    """The ids of a query's ``k`` best rows, by comparing it with every row."""
+    values = []
+    for i, row in enumerate(rows):
+        cosine = query @ row / (np.linalg.norm(query) * np.linalg.norm(row))
+        values.append((round({"desc": -cosine, "abs_asc": abs(cosine), "euclidean": np.linalg.norm(query - row)}[order], 9), i))
+    return [i for _, i in sorted(values)[:k]]
+
+
+@pytest.mark.parametrize("order", ["desc", "abs_asc", "euclidean"])
+def test_skipped_groups_hold_no_neighbour_and_broken_vectors_hide_none(spark, order):
+    rng = np.random.default_rng(6)
+    directions = rng.normal(size=(12, 6))
+    rows, qs = (directions[rng.integers(0, 12, n)] * rng.lognormal(size=(n, 1)) + rng.normal(size=(n, 6)) * 0.2 for n in (3000, 20))
+    rows[:400] = rows[0]
+    broken = [(3000, [float("nan")] * 6, 1), (3001, [float("inf")] + [1.0] * 5, 1)]
+    corpus = spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows.tolist())] + broken, "neighbor_id long, vec array<double>, label int")
+    queries = spark.createDataFrame(list(enumerate(qs.tolist())), "query_id long, vec array<double>")
+    found = sorted(r[:3] for r in knn.top_k(queries, corpus, 7, order).select("query_id", "rank", "neighbor_id").collect())
+    assert found == [(i, rank, best) for i, query in enumerate(qs) for rank, best in enumerate(_plain_best(query, rows, 7, order), 1)]
