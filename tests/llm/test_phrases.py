@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain import lower
-from tweetlens.llm.phrases import collocations, key_filter, passes
+from tweetlens.llm.phrases import collocations, frequent_phrases, key_filter, passes
 
 SCHEMA = "text string, lang string, phrase string, count int, n int"
 
@@ -64,6 +64,24 @@ def test_missing_rows(spark):
     assert collocations(docs.where("lang = 'rare' or lang is null"), F.col("lang")).count() == 0
 
 
+def test_phrases_of_many_shards_are_spelt_once(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(text, "en")] * 60, "text string, lang string").coalesce(1)
+    spelt, in_tasks = [], type(docs).mapInArrow
+
+    def counted(df, function, schema, *more):
+        rows = in_tasks(df, function, schema, *more)
+        if "phrase" in str(schema):
+            spelt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    found = frequent_phrases(docs, F.col("lang"), 50, words_per_shard=100)
+    assert found.count() == 100 + 99 + 98 + 97 + 96
+    assert {r["count"] for r in found.select("count").collect()} == {60}
+    assert 490 <= sum(spelt) < 2 * 490
+
+
 def test_few_other_keys_pass_the_filter(spark):
     keys = np.random.default_rng(5).integers(0, 2**64, 220_000, np.uint64)
     known, others = keys[:20_000], keys[20_000:]

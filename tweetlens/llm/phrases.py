@@ -9,6 +9,9 @@ Two rounds keep this cheap when there are so many shards that the lower support
 first round finds words and pairs. The second one mines longer phrases only where every pair in
 them is frequent. The counts that shards report with their finds also bound each phrase's total
 from above, which leaves out most phrases that are frequent in few shards only.
+
+Most frequent phrases stand in most shards. So shards send their counts as packed hashes and
+numbers, and only phrases that proved frequent are spelt out, each by one shard that holds it.
 """
 
 from __future__ import annotations
@@ -109,20 +112,46 @@ class _Shard:
                 places, keys = places[known], keys[known]
             yield length, places, keys
 
-    def spelt(self, places: np.ndarray, length: int) -> tuple[list[str], np.ndarray]:
-        """The distinct phrases of one length at the given places, and how often each occurs."""
+    def distinct(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``places`` each phrase of one length comes first, and how often it occurs there."""
         codes = np.zeros(len(places), np.int64)
-        for k in range(length):
+        for k in range(length - 1):
             _, codes = np.unique(codes << 32 | self.words[places + k], return_inverse=True)
-        _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        return [b" ".join([self.vocabulary[w - 1] for w in self.words[p:p + length]]).decode()
-                for p in places[first].tolist()], counts
+        _, first, counts = np.unique(codes << 32 | self.words[places + length - 1], return_index=True, return_counts=True)
+        return first, counts
+
+    def checks(self, places: np.ndarray, length: int) -> np.ndarray:
+        """A second hash, of 32 bits, that tells phrases apart should their keys be equal."""
+        out = np.full(len(places), length, np.uint64)
+        for k in range(length):
+            out = mix((out + self.hashes[self.words[places + k]]) * _U(0xDA942042E4DD58B5))
+        return out >> _U(32)
+
+    def spelt(self, places: np.ndarray, length: int) -> list[str]:
+        return [b" ".join([self.vocabulary[w - 1] for w in self.words[p:p + length]]).decode() for p in places.tolist()]
+
+
+def _dealt(buckets: int, common: int, keys: np.ndarray, *others: tuple[np.ndarray, int]) -> list[tuple]:
+    """Sorted keys, and numbers of some bytes each that belong to them, packed by even ranges of
+    the keys: the range, ``common``, how many keys, the keys and the other numbers."""
+    limits = np.array([-(-(k << 64) // buckets) for k in range(buckets)], np.uint64)
+    cuts = np.append(np.searchsorted(keys, limits), len(keys))
+    return [(k, common, int(b - a), pack_integers(np.diff(keys[a:b], prepend=_U(0))), *[pack_integers(x[a:b], w) for x, w in others])
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+
+
+def _united(rows: list[dict], name: str, width: int = 8) -> np.ndarray:
+    """One kind of numbers of all packed rows."""
+    return np.concatenate([unpack_integers(r[name], r["size"], width) for r in rows])
+
+
+def _united_keys(rows: list[dict]) -> np.ndarray:
+    return np.concatenate([np.cumsum(unpack_integers(r["keys"], r["size"]), dtype=np.uint64) for r in rows])
 
 
 def _mine(lengths: range, pairs, buckets: int):
     """Keys of the phrases that a shard alone makes candidates, each with what its count there
     exceeds the most that an unnamed phrase could have. Keys are dealt to even ranges."""
-    limits = np.array([-(-(k << 64) // buckets) for k in range(buckets)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,11 +164,7 @@ def _mine(lengths: range, pairs, buckets: int):
                         named.append((keys[found], (counts[found] - row["support"] + 1).astype(np.uint64)))
                 keys, over = (np.concatenate(part) for part in zip(*named))
                 order = np.argsort(keys)
-                keys, over = keys[order], over[order]
-                cuts = np.append(np.searchsorted(keys, limits), len(keys))
-                parts = [(k, row["missed"], int(b - a), pack_integers(np.diff(keys[a:b], prepend=_U(0))), pack_integers(over[a:b]))
-                         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                if parts:
+                if parts := _dealt(buckets, row["missed"], keys[order], (over[order], 8)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 2))],
                         names=["bucket", "missed", "size", "keys", "over"])
@@ -152,8 +177,7 @@ def _unite(least_count: int):
 
     def run(parts: pa.Table) -> pa.Table:
         rows = parts.to_pylist()
-        keys = np.concatenate([np.cumsum(unpack_integers(r["keys"], r["size"]), dtype=np.uint64) for r in rows])
-        over = np.concatenate([unpack_integers(r["over"], r["size"]) for r in rows])
+        keys, over = _united_keys(rows), _united(rows, "over")
         keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
         missed = np.repeat([r["missed"] for r in rows], [r["size"] for r in rows])[first]
         return pa.table({"key": keys[np.bincount(which, weights=over) + missed >= least_count].view(np.int64)})
@@ -161,20 +185,73 @@ def _unite(least_count: int):
     return run
 
 
-def _count(lengths: range, pairs, candidates):
-    """Count a shard's candidates and spell them out."""
+def _marks(keys: np.ndarray, shard) -> np.ndarray:
+    """A key for each pair of a phrase's key and a shard."""
+    return mix(keys ^ mix(np.atleast_1d(shard).astype(np.uint64) + _U(1)))
+
+
+def _count(lengths: range, pairs, candidates, buckets: int):
+    """Keys of the candidates that a shard holds, with their second hashes and counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = _Shard(row)
+                shard, held = _Shard(row), []
                 for length, places, keys in shard.phrases(lengths[-1], pairs and pairs.value):
                     if length in lengths:
-                        phrases, counts = shard.spelt(places[passes(candidates.value, keys)], length)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([row["lang"]] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                             pa.array([length] * len(phrases), pa.int32()), counts.astype(np.int64)],
-                            names=["lang", "phrase", "length", "count"])
+                        known = passes(candidates.value, keys)
+                        places, keys = places[known], keys[known]
+                        first, counts = shard.distinct(places, length)
+                        held.append((keys[first], shard.checks(places[first], length), counts.astype(np.uint64)))
+                keys, checks, counts = (np.concatenate(part) for part in zip(*held))
+                order = np.argsort(keys)
+                if parts := _dealt(buckets, row["shard"], keys[order], (checks[order], 4), (counts[order], 8)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.int64()] * 2, *[pa.binary()] * 3))],
+                        names=["bucket", "shard", "size", "keys", "checks", "counts"])
+
+    return run
+
+
+def _add_up(least_count: int):
+    """The phrases of one range of keys that reach ``least_count`` over all shards, each with the
+    mark of one shard that holds it."""
+
+    def run(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pylist()
+        keys, checks, counts = _united_keys(rows), _united(rows, "checks", 4), _united(rows, "counts")
+        order = np.lexsort((checks, keys))
+        keys, checks = keys[order], checks[order]
+        starts = np.flatnonzero(np.r_[True, (np.diff(keys) != 0) | (np.diff(checks) != 0)])
+        totals, holders = np.add.reduceat(counts[order], starts), np.diff(np.r_[starts, len(keys)])
+        enough = totals >= least_count
+        starts, totals, holders = starts[enough], totals[enough], holders[enough]
+        # Any holder will do; the choice by key spreads the spelling over all shards.
+        chosen = order[starts + (keys[starts] % holders.astype(np.uint64)).astype(np.int64)]
+        shards = np.repeat([r["shard"] for r in rows], [r["size"] for r in rows])[chosen]
+        return pa.table({"key": keys[starts].view(np.int64), "check": checks[starts].view(np.int64),
+                         "count": totals.astype(np.int64), "mark": _marks(keys[starts], shards).view(np.int64)})
+
+    return run
+
+
+def _spell(longest: int, pairs, marks):
+    """Spell out the phrases whose marks name this shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                shard = _Shard(row)
+                for length, places, keys in shard.phrases(longest, pairs.value):
+                    own = passes(marks.value, _marks(keys, row["shard"]))
+                    places, keys = places[own], keys[own]
+                    first, _ = shard.distinct(places, length)
+                    places, keys = places[first], keys[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(shard.checks(places, length).view(np.int64)),
+                         pa.array([row["lang"]] * len(places), pa.string()), pa.array(shard.spelt(places, length), pa.string()),
+                         pa.array([length] * len(places), pa.int32())],
+                        names=["key", "check", "lang", "phrase", "length"])
 
     return run
 
@@ -189,28 +266,37 @@ def frequent_phrases(docs: DataFrame, lang: Column, least_count: int = LEAST_COU
                         F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))
     shards = staged(texts.mapInArrow(
         _shard_batches(words_per_shard),
-        "lang string, size bigint, vocabulary array<string>, counts array<bigint>, length bigint, words binary"), "shards")
+        "lang string, size bigint, vocabulary array<string>, counts array<bigint>, length bigint, words binary",
+    ).withColumn("shard", F.monotonically_increasing_id()), "shards")
     totals = staged(shards.groupBy("lang").agg(F.sum("size").alias("n")).where("n > 0"), "totals")
     support = F.greatest(F.ceil(F.lit(least_count) * F.col("size") / F.col("n")), F.lit(1))
     # What all shards together may hold of a phrase that none of them names.
     shares = staged(shards.join(totals, "lang").groupBy("lang", "n").agg(F.sum(support - 1).alias("missed")), "shares")
-    mined = shards.join(shares, "lang").select("lang", "vocabulary", "length", "words", "missed", support.alias("support"))
+    mined = shards.join(shares, "lang").select(
+        "shard", "lang", "vocabulary", "length", "words", "missed", support.alias("support"))
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                   (totals.agg(F.sum("n")).first()[0] or 0) // words_per_shard)
 
-    def found(lengths: range, pairs) -> tuple[DataFrame, object]:
-        candidates = staged(
+    def shared(keys: DataFrame):
+        return spark.sparkContext.broadcast(key_filter(keys))
+
+    def found(lengths: range, pairs) -> DataFrame:
+        candidates = shared(staged(
             mined.mapInArrow(_mine(lengths, pairs, buckets), "bucket int, missed bigint, size bigint, keys binary, over binary")
-            .groupBy("bucket").applyInArrow(_unite(least_count), "key bigint"), "candidates")
-        shared = spark.sparkContext.broadcast(key_filter(candidates))
+            .groupBy("bucket").applyInArrow(_unite(least_count), "key bigint"), "candidates"))
         return staged(
-            mined.mapInArrow(_count(lengths, pairs, shared), "lang string, phrase string, length int, count bigint")
-            .groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count), "phrases"), shared
+            mined.mapInArrow(_count(lengths, pairs, candidates, buckets),
+                             "bucket int, shard bigint, size bigint, keys binary, checks binary, counts binary")
+            .groupBy("bucket").applyInArrow(_add_up(least_count), "key bigint, check bigint, count bigint, mark bigint"), "counts")
 
-    short, pairs = found(range(1, 3), None)
+    counted = found(range(1, 3), None)
+    pairs = shared(counted.select("key"))
     if longest > 2:
-        short = short.unionByName(found(range(3, longest + 1), pairs)[0])
-    return short.where(F.col("length") <= longest).join(totals, "lang")
+        counted = counted.unionByName(found(range(3, longest + 1), pairs))
+    marks = shared(counted.select(F.col("mark").alias("key")))
+    # A mark may let a second shard spell the same phrase.
+    spelt = mined.mapInArrow(_spell(longest, pairs, marks), "key bigint, check bigint, lang string, phrase string, length int").distinct()
+    return spelt.join(counted, ["key", "check"]).join(totals, "lang").select("lang", "phrase", "length", "count", "n")
 
 
 def collocations(docs: DataFrame, lang: Column, least_count: int = LEAST_COUNT, longest: int = LONGEST,
