@@ -115,6 +115,26 @@ def test_cells_of_all_pairs_stay_small(spark):
     assert found[0] <= 1_300_000 and found[1] == 15_000_000
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10MB"])
+def test_all_pairs_are_scored_without_copies_of_the_rows(spark, broadcast):
+    rng = np.random.default_rng(8)
+    qs, rows = rng.normal(size=(300, 5)), rng.normal(size=(1500, 5))
+    queries = spark.createDataFrame(list(enumerate(qs.tolist())) + [(300, [1.0, 2.0])], "query_id long, vec array<double>")
+    corpus = spark.createDataFrame(list(enumerate(rows.tolist())) + [(1500, [2.0, 4.0])], "neighbor_id long, vec array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        pairs = knn.cosine_join(queries, corpus)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        found = pairs.toPandas().sort_values(["query_id", "neighbor_id"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Generate" not in plan and "partitioning(" not in plan
+    assert len(found) == 300 * 1500 + 1 and found.iloc[-1].tolist() == [300, 1500, pytest.approx(1)]
+    expected = qs @ rows.T / np.outer(np.linalg.norm(qs, axis=1), np.linalg.norm(rows, axis=1))
+    assert np.allclose(found["similarity"].to_numpy()[:-1].reshape(300, 1500), expected, rtol=0, atol=1e-12)
+
+
 def _plain_best(query, rows, k, order):
     """The ids of a query's ``k`` best rows, by comparing it with every row."""
     values = []
