@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tweetlens.operators import knn
+from tweetlens.plans.neighbors import attach_labels_job
 
 CORPUS = [(1, [1.0, 0.0], 1), (2, [3.0, 1.0], 1), (3, [2.0, 1.0], 1), (4, [1.0, 3.0], 0),
           (5, [0.0, 1.0], 0), (6, [-1.0, 4.0], 0), (7, [-1.0, 0.0], 0), (8, [0.0, 0.0], 1)]
@@ -155,3 +156,12 @@ def test_skipped_groups_hold_no_neighbour_and_broken_vectors_hide_none(spark, or
     queries = spark.createDataFrame(list(enumerate(qs.tolist())), "query_id long, vec array<double>")
     found = sorted(r[:3] for r in knn.top_k(queries, corpus, 7, order).select("query_id", "rank", "neighbor_id").collect())
     assert found == [(i, rank, best) for i, query in enumerate(qs) for rank, best in enumerate(_plain_best(query, rows, 7, order), 1)]
+
+
+def test_labels_are_attached_without_shuffling_the_pairs(spark, tmp_path):
+    rows = [(i, [float(i % 7), 1.0, float(i % 3)], None if i == 11 else i % 10) for i in range(1, 60)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    labelled = attach_labels_job(spark, str(tmp_path))
+    assert "partitioning(" not in labelled._jdf.queryExecution().executedPlan().toString()
+    found = {(r["query_id"], r["neighbor_id"], r["label"]) for r in labelled.collect()}
+    assert found == {(q, i, i % 2) for q in range(10, 60, 10) for i in range(1, 60) if i % 10 and i != 11}
